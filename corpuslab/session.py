@@ -65,3 +65,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A new, unique folder for job outputs (reports, quarantine, exports).
+
+    Outputs go under ``corpuslab.output.dir`` when the session sets it, else
+    under the shared checkpoint folder. Each call names a fresh subfolder so
+    reruns never overwrite each other unless a caller passes a fixed path.
+    """
+    import uuid
+
+    base = spark.conf.get("corpuslab.output.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -11,6 +11,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -54,22 +55,26 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _plain(v, digits):
+    if isinstance(v, np.generic):
+        v = v.item()
+    if v is None or v is pd.NaT or v is pd.NA:
+        return None
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, digits) + 0.0
+    if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.to_pydatetime()
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_plain(x, digits) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _plain(x, digits)) for k, x in v.items()))
+    return v
+
+
 def normalize(frame: pd.DataFrame, digits: int = 6) -> list[tuple]:
-    rows = []
-    for rec in frame.itertuples(index=False):
-        out = []
-        for v in rec:
-            if isinstance(v, float):
-                out.append(None if math.isnan(v) else round(v, digits) + 0.0)
-            elif hasattr(v, "tolist"):
-                out.append(tuple(v.tolist()))
-            elif isinstance(v, list):
-                out.append(tuple(v))
-            elif v is pd.NaT:
-                out.append(None)
-            else:
-                out.append(v)
-        rows.append(tuple(out))
+    rows = [tuple(_plain(v, digits) for v in rec) for rec in frame.itertuples(index=False)]
     return sorted(rows, key=repr)
 
 
