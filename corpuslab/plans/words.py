@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from corpuslab.functions.stoplist import WORD_LISTS, build_stoplist
 from corpuslab.operators import frequencies as fq
 from corpuslab.plans.sqltext import lower_sql, stoplist_sql, tokens_sql
-from corpuslab.sources.tables import read_table
+from corpuslab.sources.tables import read_table, spread
 
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "articles")
+    return spread(read_table(spark, data_dir, "articles"), "doc_id")
 
 
 def _stop(spark: SparkSession, data_dir: str, lists=WORD_LISTS) -> DataFrame:

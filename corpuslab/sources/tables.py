@@ -90,3 +90,19 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spreads a table read as fewer partitions than the cluster has cores.
+
+    Large inputs split into many partitions on their own and pass through
+    unchanged. A small input stored as one block (one Parquet row group)
+    would otherwise run every later text step in a single task; it is hash
+    partitioned on ``keys`` (so later per-key steps need no new shuffle).
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(n, cores), *keys) if keys else df.repartition(max(n, cores))
