@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpuslab.functions.text import strip_space
+
 # Lists used by word counting, part-of-speech and sense jobs.
 WORD_LISTS = ("english", "punctuation", "custom")
 # The topic model also drops "..." and "mr.".
@@ -23,7 +25,7 @@ def build_stoplist(stop_terms: DataFrame, lists: Iterable[str] = WORD_LISTS) ->
     chosen = list(lists)
     return (
         stop_terms.filter(F.col("list_name").isin(chosen))
-        .select(F.lower(F.trim(F.col("term"))).alias("term"))
+        .select(F.lower(strip_space("term")).alias("term"))
         .filter(F.col("term") != "")
         .distinct()
     )

@@ -24,6 +24,11 @@ def lowercase(c: Column | str) -> Column:
     return F.lower(_col(c))
 
 
+def strip_space(c: Column | str) -> Column:
+    """Removes leading and trailing white space (``trim`` removes only spaces)."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def tokens(c: Column | str) -> Column:
     """Ordered array of tokens of a text column; null text gives an empty array."""
     text = _col(c)
