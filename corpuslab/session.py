@@ -13,11 +13,12 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def build_session(master: str = "local[*]", app: str = "corpuslab",
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the jobs assume: UTC, AQE on, no web UI."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
