@@ -14,6 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpuslab.functions.arrays import posexplode_rows
 from corpuslab.functions.text import lowercase
 from corpuslab.operators.ordering import with_positions
 from corpuslab.session import bounded_broadcast
@@ -115,7 +116,7 @@ def unbundle(bundled: DataFrame, list_cols: Sequence[str] = ("text", "originalur
         "__z", F.when(same, F.arrays_zip(*cols)).otherwise(
             F.raise_error(F.lit("bundle lists differ in length"))))
     scalars = [c for c in bundled.columns if c not in cols]
-    out = checked.select(*scalars, F.posexplode("__z").alias("position", "__e"))
+    out = posexplode_rows(checked, "__z", scalars, "position", "__e")
     return out.select(*scalars, F.col("position").cast("int"), *[F.col(f"__e.{c}").alias(c) for c in cols])
 
 

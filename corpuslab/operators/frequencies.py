@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpuslab.functions.arrays import explode_rows, inline_rows, posexplode_rows
 from corpuslab.functions.text import lowercase, tokens, with_term_counts
 from corpuslab.session import bounded_broadcast
 
@@ -34,7 +35,7 @@ def collect_stop_set(stop: DataFrame, max_terms: int = MAX_INLINE_STOP_TERMS) ->
 def tokenize(docs: DataFrame, lower: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per token: ``doc_id, pos, token`` (``pos`` counts from 0)."""
     text = lowercase("text") if lower else F.col("text")
-    return docs.select("doc_id", *keep, F.posexplode(tokens(text)).alias("pos", "token"))
+    return posexplode_rows(docs, tokens(text), ("doc_id", *keep), "pos", "token")
 
 
 def remove_stopwords(toks: DataFrame, stop: DataFrame, column: str = "token") -> DataFrame:
@@ -51,8 +52,7 @@ def doc_term_counts(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def term_counts(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (doc_id, term): ``n`` = occurrences of the lowercased term."""
-    return (doc_term_counts(docs, keep)
-            .select("doc_id", *keep, F.inline("counts")))
+    return inline_rows(doc_term_counts(docs, keep), "counts", ("doc_id", *keep))
 
 
 def nonstop_term_counts(docs: DataFrame, stop: DataFrame, min_count: int = 1,
@@ -73,8 +73,7 @@ def nonstop_term_counts(docs: DataFrame, stop: DataFrame, min_count: int = 1,
 def repeated_terms(docs: DataFrame, stop: DataFrame, min_count: int = 6,
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Per document, non-stop terms seen at least ``min_count`` times: ``doc_id, term, n``."""
-    return (nonstop_term_counts(docs, stop, min_count, keep)
-            .select("doc_id", *keep, F.inline("counts")))
+    return inline_rows(nonstop_term_counts(docs, stop, min_count, keep), "counts", ("doc_id", *keep))
 
 
 def frequent_terms(docs: DataFrame, stop: DataFrame, min_count: int = 6) -> DataFrame:
@@ -117,7 +116,7 @@ def most_common(docs: DataFrame, stop: DataFrame, n: int = 10) -> DataFrame:
                 "counts",
                 lambda c: F.struct((-c["n"]).alias("neg_n"), c["term"].alias("term"), c["n"].alias("n")))),
             1, n).alias("top"))
-    return ranked.select("doc_id", F.posexplode("top").alias("rank", "t")).select(
+    return posexplode_rows(ranked, "top", ("doc_id",), "rank", "t").select(
         "doc_id", (F.col("rank") + 1).cast("int").alias("rank"), F.col("t.term").alias("term"),
         F.col("t.n").alias("n"))
 
@@ -129,7 +128,7 @@ def approx_heavy_terms(docs: DataFrame, stop: DataFrame, share: float = 0.001) -
     returned estimate is the true count; only the scalar total reaches the
     driver to fix the cut-off.
     """
-    rows = nonstop_term_counts(docs, stop).select(F.inline("counts"))
+    rows = inline_rows(nonstop_term_counts(docs, stop), "counts")
     totals = rows.groupBy("term").agg(F.sum("n").alias("n"))
     grand = totals.agg(F.sum("n")).first()[0] or 0
     return (totals.filter(F.col("n") >= F.lit(share * grand))
@@ -142,8 +141,8 @@ def approx_distinct_terms(docs: DataFrame, stop: DataFrame, rsd: float = 0.005)
     Each task merges its terms into a small sketch per collection; only the
     sketches are shuffled.
     """
-    rows = nonstop_term_counts(docs, stop, keep=("collection",)).select(
-        "collection", F.explode(F.col("counts.term")).alias("term"))
+    rows = explode_rows(nonstop_term_counts(docs, stop, keep=("collection",)),
+                        F.col("counts.term"), ("collection",), "term")
     return (rows.groupBy("collection")
             .agg(F.approx_count_distinct("term", rsd).cast("double").alias("n_terms")))
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpuslab.functions.arrays import posexplode_rows
 from corpuslab.functions.text import lowercase, strip_space, tokens
 from corpuslab.session import bounded_broadcast
 
@@ -49,8 +50,8 @@ def sentence_array(text: Column) -> Column:
 
 def split_sentences(docs: DataFrame) -> DataFrame:
     """One row per sentence: ``doc_id, sent_idx, sentence``."""
-    return docs.select("doc_id", F.posexplode(sentence_array(F.col("text"))).alias("sent_idx", "sentence")) \
-        .select("doc_id", F.col("sent_idx").cast("int"), "sentence")
+    rows = posexplode_rows(docs, sentence_array(F.col("text")), ("doc_id",), "sent_idx", "sentence")
+    return rows.select("doc_id", F.col("sent_idx").cast("int"), "sentence")
 
 
 def best_tags(lexicon: DataFrame) -> DataFrame:
@@ -104,8 +105,7 @@ def sentence_tokens(sentences: DataFrame, stop_list: list[str]) -> DataFrame:
         "context",
         F.array_distinct(F.filter(F.transform("__t", lambda t: lowercase(t)),
                                   lambda t: ~t.isin(stop_list))))
-    return staged.select("doc_id", "sent_idx", "context",
-                         F.posexplode("__t").alias("pos", "token"))
+    return posexplode_rows(staged, "__t", ("doc_id", "sent_idx", "context"), "pos", "token")
 
 
 def choose_senses(tagged: DataFrame, senses: DataFrame, stop_list: list[str]) -> DataFrame:

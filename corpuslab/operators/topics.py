@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpuslab.functions.arrays import inline_rows, posexplode_rows
 from corpuslab.functions.porter import stem, stem_arrays_udf
 from corpuslab.functions.text import lowercase, tokens, with_term_counts
 from corpuslab.operators.frequencies import collect_stop_set
@@ -37,14 +38,14 @@ def topic_token_arrays(docs: DataFrame, stop: DataFrame, keep: tuple[str, ...] =
 
 def topic_tokens(arrays: DataFrame) -> DataFrame:
     """One row per kept token: ``doc_id, pos, term`` (pos among kept tokens)."""
-    return arrays.select("doc_id", F.posexplode("terms").alias("pos", "term")).select(
+    return posexplode_rows(arrays, "terms", ("doc_id",), "pos", "term").select(
         "doc_id", F.col("pos").cast("int"), "term")
 
 
 def bag_of_words(arrays: DataFrame) -> DataFrame:
     """One row per (doc_id, term) present: ``n`` occurrences (counted in-row)."""
     counted = with_term_counts(arrays, "terms", "counts")
-    return counted.select("doc_id", F.inline("counts"))
+    return inline_rows(counted, "counts", ("doc_id",))
 
 
 def vocabulary(bag: DataFrame) -> DataFrame:

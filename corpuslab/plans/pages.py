@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corpuslab.functions.stoplist import BOILERPLATE_LISTS, build_stoplist
 from corpuslab.operators import boilerplate as bp
 from corpuslab.operators.frequencies import collect_stop_set
-from corpuslab.session import cut_lineage
+from corpuslab.functions.arrays import posexplode_rows
 from corpuslab.sources.tables import read_table, spread
 
 
@@ -37,11 +37,9 @@ def classify_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     ``block`` is the 0-based block position; ``is_boilerplate`` is true unless
     the final class is ``good``.
     """
-    # Materialized before exploding: otherwise nested-field pushdown folds the
-    # staged class arrays back into per-block lambdas and recomputes them.
-    c = cut_lineage(_classified(spark, data_dir).select(
-        "original_url", F.xxhash64("original_url", "title", "text").alias("page_key"), "blocks"))
-    x = c.select("original_url", "page_key", F.posexplode("blocks").alias("block", "x"))
+    c = _classified(spark, data_dir).select(
+        "original_url", F.xxhash64("original_url", "title", "text").alias("page_key"), "blocks")
+    x = posexplode_rows(c, "blocks", ("original_url", "page_key"), "block", "x")
     b = F.col("x.b")
     return x.select(
         "original_url", "page_key", F.col("block").cast("int"), b["tag"].alias("tag"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslab.functions.arrays import explode_rows
 from corpuslab.functions.porter import stem_udf
 from corpuslab.functions.stoplist import TOPIC_LISTS, build_stoplist
 from corpuslab.functions.text import lowercase, tokens
@@ -38,8 +39,7 @@ def _arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stem_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Porter stems of the distinct lowercase a–z words of the corpus."""
-    words = (_articles(spark, data_dir)
-             .select(F.explode(tokens(lowercase("text"))).alias("term"))
+    words = (explode_rows(_articles(spark, data_dir), tokens(lowercase("text")), (), "term")
              .filter(F.col("term").rlike("^[a-z]+$")).distinct())
     return words.select("term", stem_udf("term").alias("stem"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corpuslab.functions.arrays import inline_rows
 from corpuslab.functions.html import is_error_title, page_title
 from corpuslab.functions.stoplist import WORD_LISTS, build_stoplist
 from corpuslab.operators import frequencies as fq
@@ -47,7 +48,7 @@ def frequent_words_stream(spark: SparkSession, source: str, stop: DataFrame, che
     articles = (spark.readStream.schema(ARTICLES).option("maxFilesPerTrigger", files_per_batch)
                 .parquet(stream_path(spark, source)))
     passing = fq.nonstop_term_counts(articles.select("doc_id", "text"), stop, min_count)
-    totals = (passing.select(F.inline("counts")).groupBy("term")
+    totals = (inline_rows(passing, "counts").groupBy("term")
               .agg(F.sum("n").cast("long").alias("n")))
     table = VersionedTable(spark, out, ["term"], TOTALS_SCHEMA)
     _run(totals.writeStream.outputMode("update")
