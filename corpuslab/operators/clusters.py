@@ -2,9 +2,10 @@
 
 A run is named by its four labels ``[weighting, '<n>-topics', algorithm,
 '<k>-clusters']``. Memberships are one row per (run, cluster, document);
-every step below works on those rows and joins small per-cluster tables
-back by broadcast, so no step needs a whole cluster in one task except the
-bundle format, which by definition holds a cluster in one record.
+every step below works on those rows and joins per-cluster tables (one row
+per cluster) back by key; adaptive execution broadcasts them after measuring
+their size. No step needs a whole cluster in one task except the bundle
+format, which by definition holds a cluster in one record.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from corpuslab.functions.arrays import posexplode_rows
 from corpuslab.functions.text import lowercase
 from corpuslab.operators.ordering import with_positions
-from corpuslab.session import bounded_broadcast
 
 RUN_COLS = ["weighting", "n_topics", "algorithm", "k"]
 NOISE_THRESHOLD = 10
@@ -64,7 +64,7 @@ def cluster_sizes(members: DataFrame, noise: int = NOISE_THRESHOLD) -> DataFrame
         F.count(F.lit(1)).alias("size"))
     per_run = sizes.groupBy("run").agg(
         F.count_if(F.col("size") > noise).alias("kept_in_run"))
-    return (sizes.join(bounded_broadcast(per_run), "run")
+    return (sizes.join(per_run, "run")
             .withColumn("noise", F.col("size") <= noise))
 
 
@@ -72,7 +72,7 @@ def drop_noise_clusters(members: DataFrame, noise: int = NOISE_THRESHOLD) -> Dat
     """Memberships of clusters with more than ``noise`` members."""
     big = (cluster_sizes(members, noise).filter(~F.col("noise"))
            .select("run", "cluster_id"))
-    return members.join(bounded_broadcast(big), ["run", "cluster_id"], "left_semi")
+    return members.join(big, ["run", "cluster_id"], "left_semi")
 
 
 def attach_documents(members: DataFrame, articles: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def headline_sample(rows: DataFrame, n: int = 40, seed: int = 0) -> DataFrame:
 def scatter_points(members: DataFrame, topics: DataFrame, noise: int = NOISE_THRESHOLD) -> DataFrame:
     """Per (run, doc_id): the first two topic scores and the cluster label (−1 for noise)."""
     sizes = cluster_sizes(members, noise).select("run", "cluster_id", "noise")
-    labelled = members.join(bounded_broadcast(sizes), ["run", "cluster_id"])
+    labelled = members.join(sizes, ["run", "cluster_id"])
     pts = labelled.join(topics.select("doc_id", "scores"), "doc_id")
     return pts.select(
         "run", "doc_id",

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslab.session import bounded_broadcast, cut_lineage
+from corpuslab.session import cut_lineage
 
 
 def with_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
@@ -35,6 +35,7 @@ def with_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     bounds = bounds.withColumn(
         "__before",
         F.coalesce(F.sum("__cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    joined = staged.join(bounded_broadcast(bounds.drop("__cnt")), ["__pid", *group_cols])
+    # One row per (partition, group) pair: adaptive execution broadcasts it.
+    joined = staged.join(bounds.drop("__cnt"), ["__pid", *group_cols])
     return joined.withColumn(out, (F.col("__before") + F.col("__mid") - F.col("__first")).cast("long")) \
         .drop("__pid", "__mid", "__first", "__before")
