@@ -32,3 +32,13 @@ def test_capture_choice_reads_only_index_lines(spark, sf01):
     plan = archive.earliest_captures(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "partial_min" in plan
     assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_headline_sample_limits_before_shuffle(spark, sf01):
+    from corpuslab.operators import clusters as cl
+    from corpuslab.sources.tables import read_table
+
+    rows = cl.export_rows(cl.memberships(read_table(spark, sf01, "cluster_runs")),
+                          read_table(spark, sf01, "articles"))
+    plan = cl.headline_sample(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
