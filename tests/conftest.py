@@ -6,6 +6,7 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -66,6 +67,8 @@ def _plain(v, digits):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_plain(x, digits) for x in v)
     if isinstance(v, dict):
