@@ -31,6 +31,7 @@ from corpuslab.llm.components import connected_components
 
 N_WORDS = 5
 PERCENT = 75
+EXTRA_PERCENT = 5
 MAX_COMMON = 500_000  # frequent n-grams that every worker knows; the others count as equally rare
 BLOCK_DOCS = 512
 BLOCK_GRAMS = 1_000_000
@@ -75,9 +76,18 @@ def common_grams(docs: DataFrame, at_least: int = 20) -> np.ndarray:
     return found["gram"].to_numpy("i8").view("u8")[::-1]
 
 
-def prefix_length(size: Column) -> Column:
-    """How many n-grams of a set must hold one of any similar set: all but the least overlap, and one."""
-    return size - F.ceil(size * PERCENT / 100) + 1
+def prefix_length(size: int) -> int:
+    """How many first n-grams of a set are compared.
+
+    All but the least overlap, and one more, must hold an n-gram of any similar
+    set; every further one raises by one how many they must hold.
+    """
+    return min(size, size - -(-size * PERCENT // 100) + 1 + size * EXTRA_PERCENT // 100)
+
+
+def _least_overlap(size: Column) -> Column:
+    """N-grams that a set has in common with any similar set, at least."""
+    return F.ceil(size * PERCENT / 100)
 
 
 def _prefixes(common: np.ndarray):
@@ -104,7 +114,7 @@ def _prefixes(common: np.ndarray):
                     at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
                     grams = grams[np.argsort(np.where(known[at] == grams, by_value[at] + 1, 0), kind="stable")]
                 size = len(grams)
-                part.append((doc_id, size, grams[:size - -(-size * PERCENT // 100) + 1]))
+                part.append((doc_id, size, grams[:prefix_length(size)]))
                 n += len(part[-1][2])
                 if n >= 50_000:
                     yield flush()
@@ -142,13 +152,15 @@ def similar_in_block(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int,
 def _multiply_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     ids: list[int] = []
     sets: list[np.ndarray] = []
+    size = 0
     for batch in batches:
         for doc_id, grams in zip(batch["doc_id"], batch["grams"]):
             ids.append(doc_id)
             sets.append(np.frombuffer(grams, "u8"))
-            if len(ids) >= BLOCK_DOCS or sum(map(len, sets[-1:])) >= BLOCK_GRAMS:
+            size += len(sets[-1])
+            if len(ids) >= BLOCK_DOCS or size >= BLOCK_GRAMS:
                 yield pd.DataFrame(similar_in_block(np.array(ids), sets), columns=["a", "b"], dtype="int64")
-                ids, sets = ids[-32:], sets[-32:]  # neighbours across the border meet, too
+                ids, sets, size = ids[-16:], sets[-16:], 0  # neighbours across the border meet, too
     if ids:
         yield pd.DataFrame(similar_in_block(np.array(ids), sets), columns=["a", "b"], dtype="int64")
 
@@ -184,7 +196,9 @@ def _unconnected_pairs(prefixes: DataFrame) -> DataFrame:
             F.when(F.col("a") < F.col("doc_id"), F.col("size")).otherwise(F.col("size_a")).alias("size_b")]
     counted = pairs.select(*pair).groupBy("a", "b", "size_a", "size_b").count()
     overlap = F.ceil((F.col("size_a") + F.col("size_b")) * PERCENT / (100 + PERCENT) - 1e-6)
-    least = F.least(*[overlap - F.col(s) + prefix_length(F.col(s)) for s in ("size_a", "size_b")])
+    behind = [F.greatest(F.lit(0), _least_overlap(F.col(s)) - 1 - F.floor(F.col(s) * EXTRA_PERCENT / 100))
+              for s in ("size_a", "size_b")]  # n-grams after the prefix
+    least = overlap - F.greatest(*behind)
     return counted.filter(F.col("count") >= least).select("a", "b")
 
 
@@ -204,23 +218,18 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     prefixes = staged(prefixes.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("gram"))).filter("n > 1 or rank = 0"),
                       "prefixes")
     shared = prefixes.filter("n > 1")
-    homes = shared.groupBy("doc_id").agg(*[F.min(F.xxhash64("gram", F.lit(i))).alias(f"home{i}") for i in range(2)])
-    sets = staged(docs.join(homes, "doc_id").withColumn("grams", _packed_shingles("text")).drop("text").withColumn(
-        "digest", F.unhex(F.sha2("grams", 256))), "shingle-sets")
-
-    equal = staged(sets.groupBy("digest").agg(F.min("doc_id").alias("b")).join(
-        sets.select("digest", F.col("doc_id").alias("a")), "digest").select("a", "b"), "equal-sets")
-    kept = staged(sets.join(equal.filter("a = b").select(F.col("a").alias("doc_id")).distinct(), "doc_id"), "distinct-sets")
-    links = equal
-    for i in range(2):
-        near = kept.repartitionByRange(f"home{i}", "doc_id").sortWithinPartitions(f"home{i}", "doc_id")
-        links = links.unionByName(near.select("doc_id", "grams").mapInPandas(_multiply_blocks, "a long, b long"))
-    found = connected_components(links)
-
-    names = kept.select("doc_id").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+    must_share = 1 + F.floor(_least_overlap(F.col("size")) * EXTRA_PERCENT / 100)  # with any similar set
+    homes = shared.groupBy("doc_id").agg(F.min(F.xxhash64("gram")).alias("home"), F.count(F.lit(1)).alias("shared"),
+                                         F.max("size").alias("size")).filter(F.col("shared") >= must_share)
+    sets = staged(docs.join(homes, "doc_id").select("doc_id", "home", _packed_shingles("text").alias("grams")), "shingle-sets")
+    near = sets.repartitionByRange("home", "doc_id").sortWithinPartitions("home", "doc_id")
+    found = connected_components(near.select("doc_id", "grams").mapInPandas(_multiply_blocks, "a long, b long"))
+
+    names = sets.select("doc_id").distinct().join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    pairs = _unconnected_pairs(shared.select("gram", "doc_id", "size").join(names, "doc_id"))
-    grams = kept.select("doc_id", "grams")
+    pairs = staged(_unconnected_pairs(shared.select("gram", "doc_id", "size").join(names, "doc_id")), "pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    grams = staged(sets.join(ids, "doc_id").select("doc_id", "grams"), "compared-sets")
     checked = pairs.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b").withColumn(
         "overlap", _overlap("grams_a", "grams_b"))
     size = (F.length("grams_a") + F.length("grams_b")) / 8
