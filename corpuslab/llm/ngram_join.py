@@ -35,6 +35,7 @@ EXTRA_PERCENT = 5
 MAX_COMMON = 500_000  # frequent n-grams that every worker knows; the others count as equally rare
 BLOCK_DOCS = 512
 BLOCK_GRAMS = 1_000_000
+LARGE = 64  # documents with one prefix n-gram, above which pairs are not listed but multiplied in blocks
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -176,16 +177,60 @@ def _overlap(a: pd.Series, b: pd.Series) -> pd.Series:
                       for x, y in zip(a, b)], dtype="int64")
 
 
-def _unconnected_pairs(prefixes: DataFrame) -> DataFrame:
-    """Pairs of documents in different components whose common prefixes allow the threshold: ``a``, ``b``.
+def _mixed_prefixes(prefixes: DataFrame) -> DataFrame:
+    """Rows of the n-grams whose documents are not all connected, with their largest component and number of documents."""
+    largest = prefixes.groupBy("gram", "component").count().groupBy("gram").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("n"),
+        F.count(F.lit(1)).alias("components")).filter("components > 1")
+    return prefixes.join(largest.drop("components"), "gram")
+
+
+def _links_in_large_groups(mixed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between components among documents with a common, frequent prefix n-gram: ``a``, ``b``.
 
-    ``prefixes`` has ``gram``, ``doc_id``, ``size`` and ``component``. Within an
-    n-gram, one side of a pair is always outside the largest component, so a
-    large group of connected documents forms no pairs with itself.
+    N-grams with the same largest component mostly have the same documents, and
+    are treated as one group. Its documents outside that component are
+    multiplied with all of its documents, block by block.
     """
-    largest = prefixes.groupBy("gram", "component").count().groupBy("gram").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    mixed = staged(prefixes.join(largest.drop("n"), "gram"), "mixed-prefixes")
+    rows = mixed.filter(F.col("n") > LARGE).groupBy("largest", "doc_id").agg(F.first("component").alias("component"))
+    sizes = rows.groupBy("largest").agg((F.floor(F.count(F.lit(1)) / BLOCK_DOCS) + 1).cast("int").alias("parts"))
+    rows = staged(rows.join(sizes, "largest").join(sets.select("doc_id", "grams"), "doc_id"), "large-groups")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    columns = ["largest", "row_part", "column_part", "doc_id", "component", "grams"]
+    outside = rows.filter("component != largest").withColumn("row_part", own).withColumn("column_part", every).select(columns)
+    heads = outside.select("largest", "row_part").distinct()
+    everyone = rows.withColumn("column_part", own).join(heads, "largest").select(columns).toDF(*columns)
+
+    def multiply(rows: pd.DataFrame, columns: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(rows) and len(columns):
+            sets = [np.frombuffer(x, "u8") for x in columns["grams"]]
+            sizes = np.array([len(s) for s in sets])
+            grams = np.concatenate(sets)
+            order = np.argsort(grams)
+            grams, owner = grams[order], np.repeat(np.arange(len(sets)), sizes)[order]
+            for doc_id, component, packed in zip(rows["doc_id"], rows["component"], rows["grams"]):
+                own = np.frombuffer(packed, "u8")
+                start, end = np.searchsorted(grams, own), np.searchsorted(grams, own, "right")
+                n = end - start
+                overlap = np.bincount(owner[np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)], minlength=len(sets))
+                similar = 100 * overlap >= PERCENT * (len(own) + sizes - overlap)
+                linked = columns[similar].drop_duplicates("component")  # one link joins a whole component
+                found += [(doc_id, other) for other in linked["doc_id"][linked["component"] != component]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    keys = ["largest", "row_part", "column_part"]
+    return outside.groupBy(keys).cogroup(everyone.groupBy(keys)).applyInPandas(multiply, "a long, b long")
+
+
+def _pairs_in_small_groups(mixed: DataFrame) -> DataFrame:
+    """Pairs in different components whose common, less frequent prefix n-grams allow the threshold: ``a``, ``b``.
+
+    One side of a pair is always outside the n-gram's largest component. Pairs
+    that also share a frequent prefix n-gram are found in its large group.
+    """
+    mixed = mixed.filter(F.col("n") <= LARGE)
     a = mixed.filter("component != largest").select("gram", F.col("doc_id").alias("a"), F.col("size").alias("size_a"),
                                                     F.col("component").alias("component_a"))
     pairs = a.join(mixed, "gram").filter(
@@ -227,14 +272,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     names = sets.select("doc_id").distinct().join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    pairs = staged(_unconnected_pairs(shared.select("gram", "doc_id", "size").join(names, "doc_id")), "pairs")
+    mixed = staged(_mixed_prefixes(shared.select("gram", "doc_id", "size").join(names, "doc_id")), "mixed-prefixes")
+    pairs = staged(_pairs_in_small_groups(mixed), "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     grams = staged(sets.join(ids, "doc_id").select("doc_id", "grams"), "compared-sets")
     checked = pairs.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b").withColumn(
         "overlap", _overlap("grams_a", "grams_b"))
     size = (F.length("grams_a") + F.length("grams_b")) / 8
     more = checked.filter(100 * F.col("overlap") >= PERCENT * (size - F.col("overlap"))).select("a", "b")
-    found = connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
+    found = connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more).unionByName(
+        _links_in_large_groups(mixed, sets)))
 
     sizes = prefixes.filter("rank = 0").groupBy("doc_id").agg(F.max("size").cast("long").alias("n_shingles"))
     return docs.select("doc_id").join(sizes, "doc_id", "left").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
