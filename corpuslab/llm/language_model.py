@@ -26,7 +26,7 @@ from corpuslab.llm.common import staged
 DEPTH = 5
 END = b"\xff"  # never part of a UTF-8 text
 BLOCK_BYTES = 32_000_000
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 LOG2 = np.log(2)
 
 
@@ -91,6 +91,26 @@ def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1.0)
 
 
+class StringIndex:
+    """Finds strings in a sorted table; most by a slot computed from the string, the others by bisection."""
+
+    SLOTS = 22
+
+    def __init__(self, table: np.ndarray):
+        self.table = table
+        self.rows = np.zeros(1 << self.SLOTS, "i4")
+        self.rows[self._slot(table)] = np.arange(len(table))
+
+    def _slot(self, strings: np.ndarray) -> np.ndarray:
+        return (strings.view("u8") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.SLOTS)
+
+    def find(self, strings: np.ndarray) -> np.ndarray:
+        rows = self.rows[self._slot(strings)]
+        other = np.flatnonzero(self.table[rows] != strings)
+        rows[other] = np.searchsorted(self.table, strings[other])
+        return rows
+
+
 class Level:
     """Nodes of one context length for one of the eight decisions."""
 
@@ -207,11 +227,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
         known = dict(zip(answers["key"][~is_string], answers["value"][~is_string]))
         table = np.frombuffer(b"".join(key[1:] for key in answers["key"][is_string]), ">i8").astype("i8")
         order = np.argsort(table)
-        table, values = table[order], answers["value"][is_string].to_numpy()[order]
+        index, values = StringIndex(table[order]), answers["value"][is_string].to_numpy()[order]
         out = []
         for part in slices(rows["text"]):
             found, starts = byte_strings(part)
-            scores = np.add.reduceat(values[np.searchsorted(table, found)], starts)
+            scores = np.add.reduceat(values[index.find(found)], starts)
             for text, own in zip(part, scores):
                 tokens = text.split()
                 counts = np.array([known.get(word, 0.0) for word in tokens] + [float(ends)])
