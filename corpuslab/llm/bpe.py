@@ -9,13 +9,12 @@ between executors.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from corpuslab.llm.word_table import in_slices, word_table
+from corpuslab.llm.word_table import in_slices, piece_table, word_table
 
 
 def encode(text: Column, tokenizer_path: str) -> Column:
@@ -34,28 +33,6 @@ def encode(text: Column, tokenizer_path: str) -> Column:
     return run(F.coalesce(text, F.lit("")))
 
 
-def _byte_of_char() -> dict[str, int]:
-    """Byte-level vocabularies write printable bytes as themselves and the others, in order, from U+0100 on."""
-    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
-@lru_cache(maxsize=2)
-def piece_table(tokenizer_path: str) -> list[bytes]:
-    """The bytes that each id of a byte-level vocabulary stands for."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    added = tokenizer.get_added_tokens_decoder()
-    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-    byte_of = _byte_of_char()
-    pieces = [b""] * (max(vocabulary.values()) + 1)
-    for piece, i in vocabulary.items():
-        pieces[i] = piece.encode() if i in added else bytes(byte_of[c] for c in piece)
-    return pieces
-
-
 def decode(ids: Column, tokenizer_path: str) -> Column:
     """Text of packed ids, special tokens included; bytes that are not UTF-8 become U+FFFD. Null gives ''."""
 

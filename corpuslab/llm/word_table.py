@@ -8,11 +8,19 @@ is encoded once; a text's ids are its units' ids in order.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
+import tiktoken
+from tokenizers import Tokenizer
+
+# How byte-level tokenizers split a text into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _AMBIGUOUS = re.compile(r"\s ")
 _BOUNDARY = re.compile(r"(?<=\S)(?= )")
 
@@ -25,24 +33,66 @@ def split_units(text: str) -> list[str]:
     return [first, *[" " + word for word in rest]]
 
 
+def _byte_of_char() -> dict[str, int]:
+    """Byte-level vocabularies write printable bytes as themselves and the others, in order, from U+0100 on."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+@lru_cache(maxsize=2)
+def piece_table(tokenizer_path: str) -> list[bytes]:
+    """The bytes that each id of a byte-level vocabulary stands for."""
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    added = tokenizer.get_added_tokens_decoder()
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    byte_of = _byte_of_char()
+    pieces = [b""] * (max(vocabulary.values()) + 1)
+    for piece, i in vocabulary.items():
+        pieces[i] = piece.encode() if i in added else bytes(byte_of[c] for c in piece)
+    return pieces
+
+
 class WordTable:
     """Encodes texts to little-endian unsigned 32-bit ids, each distinct unit once.
 
     The table is emptied when it holds ``max_words`` units, which bounds its
-    memory and changes no result.
+    memory and changes no result. New units are joined and encoded together,
+    by a faster encoder of the same merges where the vocabulary numbers its
+    pieces in the order of their merges; units with a special token, or that
+    could join their neighbours, are encoded alone.
     """
 
-    def __init__(self, tokenizer_path: str, max_words: int = 400_000):
+    def __init__(self, tokenizer_path: str, max_words: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        import numpy as np
-        from tokenizers import Tokenizer
-
-        self._np = np
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.max_words = max_words
         self.ids: dict[str, bytes] = {"": b""}
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        model = json.loads(self.tokenizer.to_str())["model"]
+        merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+        self.merger = None
+        if merged == sorted(merged):
+            pieces = piece_table(tokenizer_path)
+            self.sizes = np.array([len(piece) for piece in pieces])
+            self.merger = tiktoken.Encoding("merges", pat_str=WORDS, special_tokens={},
+                                            mergeable_ranks={pieces[i]: i for i in model["vocab"].values() if i < len(pieces)
+                                                             and self.tokenizer.id_to_token(i) not in self.special})
+
+    def _add(self, units: list[str]) -> None:
+        alone = [unit for unit in units if self.merger is None or unit[0] != " " or unit[-1].isspace()
+                 or any(token in unit for token in self.special)]
+        for unit, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+            self.ids[unit] = np.array(found.ids, "<u4").tobytes()
+        joined = list(set(units).difference(alone))
+        if joined:
+            ids = np.array(self.merger.encode_ordinary("".join(joined)), "<u4")
+            ends = np.cumsum([len(unit.encode()) for unit in joined])
+            ends = 4 * (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1)
+            packed = ids.tobytes()
+            self.ids.update(zip(joined, (packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [split_units(text) for text in texts]
@@ -51,9 +101,7 @@ class WordTable:
             self.ids = {"": b""}
             new = list(set(chain.from_iterable(split)).difference(self.ids))
         for i in range(0, len(new), 20_000):
-            part = new[i:i + 20_000]
-            for unit, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.ids[unit] = self._np.array(found.ids, "<u4").tobytes()
+            self._add(new[i:i + 20_000])
         return [b"".join(map(self.ids.__getitem__, units)) for units in split]
 
 
