@@ -203,7 +203,14 @@ def _links_in_large_groups(mixed: DataFrame, sets: DataFrame) -> DataFrame:
     everyone = rows.withColumn("column_part", own).join(heads, "largest").select(columns).toDF(*columns)
 
     def multiply(rows: pd.DataFrame, columns: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found: list[tuple[int, int]] = []
+        joined: dict[int, int] = {}
+
+        def root(component: int) -> int:
+            while component in joined:
+                component = joined[component]
+            return component
+
         if len(rows) and len(columns):
             sets = [np.frombuffer(x, "u8") for x in columns["grams"]]
             sizes = np.array([len(s) for s in sets])
@@ -216,8 +223,12 @@ def _links_in_large_groups(mixed: DataFrame, sets: DataFrame) -> DataFrame:
                 n = end - start
                 overlap = np.bincount(owner[np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)], minlength=len(sets))
                 similar = 100 * overlap >= PERCENT * (len(own) + sizes - overlap)
-                linked = columns[similar].drop_duplicates("component")  # one link joins a whole component
-                found += [(doc_id, other) for other in linked["doc_id"][linked["component"] != component]]
+                linked = columns[similar].drop_duplicates("component")
+                for other, its_component in zip(linked["doc_id"], linked["component"]):
+                    one, two = root(component), root(its_component)
+                    if one != two:  # links within what the block has joined already add nothing
+                        joined[one] = two
+                        found.append((doc_id, other))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     keys = ["largest", "row_part", "column_part"]
