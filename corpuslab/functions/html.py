@@ -29,7 +29,7 @@ def decode_entities(text: Column | str) -> Column:
     """Decodes named (``&amp;``, ``&middot;``) and numeric (``&#39;``) HTML entities."""
     c = _col(text)
     decoded = F.call_function("reflect", F.lit("org.apache.commons.text.StringEscapeUtils"),
-                              F.lit("unescapeHtml4"), c)
+                              F.lit("unescapeHtml4"), F.replace(c, F.lit("&apos;"), F.lit("'")))
     return F.when(c.isNotNull(), decoded)
 
 

@@ -21,8 +21,11 @@ def _is_consonant(w: str, i: int) -> bool:
     c = w[i]
     if c in "aeiou":
         return False
-    if c == "y":
-        return i == 0 or not _is_consonant(w, i - 1)
+    if c == "y":  # a consonant at the start and after a vowel, so every second one of a run is
+        first = i
+        while first and w[first - 1] == "y":
+            first -= 1
+        return (first == 0 or w[first - 1] in "aeiou") == ((i - first) % 2 == 0)
     return True
 
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Word and punctuation tokens (Java regex syntax; \s is ASCII white space).
-TOKEN_PATTERN = r"[\p{L}\p{N}]+(?:[-.'][\p{L}\p{N}]+)*|\.\.\.|--|[^\p{L}\p{N}\s]"
+# Word and punctuation tokens (Java regex syntax; \s is ASCII white space, \p{Z} has the other kinds).
+# Possessive quantifiers keep long joined words off the matcher's stack.
+TOKEN_PATTERN = r"[\p{L}\p{N}]++(?:[-.'][\p{L}\p{N}]++)*+|\.\.\.|--|[^\p{L}\p{N}\s\p{Z}]"
 
 
 def _col(c: Column | str) -> Column:

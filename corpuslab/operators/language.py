@@ -24,13 +24,12 @@ from corpuslab.session import bounded_broadcast
 
 # Abbreviations whose final period never ends a sentence (case-sensitive).
 ABBREVIATIONS = ("Mr", "Ms", "Mrs", "Dr", "U.S", "N.Y", "a.m", "p.m")
-SENTENCE_END = ".?!…"
 CLOSING_QUOTES = "\"'”’»“‘"
 
-_GUARD = "".join(f"(?<!\\b{a.replace('.', chr(92) + '.')})" for a in ABBREVIATIONS)
+_GUARD = "".join(f"(?<!(?<!\\p{{L}}){a.replace('.', chr(92) + '.')})" for a in ABBREVIATIONS)
 # A sentence end: punctuation and closing quotes, then white space and a
 # character that is not a lowercase letter, or the end of the text.
-SENTENCE_BOUNDARY = (f"{_GUARD}([{SENTENCE_END}][{CLOSING_QUOTES}]*)"
+SENTENCE_BOUNDARY = (f"((?:{_GUARD}\\.|[?!…])[{CLOSING_QUOTES}]*)"
                      r"(?=\s+[^\s\p{Ll}]|\s*$)")
 _MARK = "\u0001"
 

@@ -14,7 +14,8 @@ def sql_literal(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
-TOKEN_RE = sql_literal(TOKEN_PATTERN)
+# DuckDB needs no possessive quantifiers, and has none.
+TOKEN_RE = sql_literal(TOKEN_PATTERN.replace("++", "+").replace("*+", "*"))
 
 
 def lower_sql(expr: str) -> str:

@@ -32,7 +32,7 @@ def py_sentences(text):
             rest = text[j:]
             ends = rest.strip() == "" or (rest[:1].isspace() and not rest.lstrip()[:1].islower())
             guarded = text[i] == "." and any(
-                text[:i].endswith(a) and (i - len(a) == 0 or not text[i - len(a) - 1].isalnum())
+                text[:i].endswith(a) and (i - len(a) == 0 or not text[i - len(a) - 1].isalpha())
                 for a in ABBR)
             if ends and not guarded:
                 out.append(text[start:j])
