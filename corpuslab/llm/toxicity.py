@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.llm.common import labelled_sample, staged
+from corpuslab.session import cut_lineage
 
 MAX_LABELS = 20_000
 MAX_TERMS = 20_000
@@ -130,15 +131,20 @@ def fit(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, factor
     table[:, 0] = 0
     model = FactorModel(names, table, float(np.log(positive / (n - positive))))
 
+    def known(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"terms": [[names[t] for t in found if t in names] for found in batch["terms"]],
+                                "label": batch["label"]})
+
+    sample = cut_lineage(rows.mapInPandas(known, "terms array<int>, label double").repartition(PARTS))
     for i in range(rounds):
         def improve(batches: Iterator[pd.DataFrame], i: int = i) -> Iterator[pd.DataFrame]:
-            own = [([names[t] for t in found if t in names], label) for batch in batches
-                   for found, label in zip(batch["terms"], batch["label"])]
+            own = [row for batch in batches for row in zip(batch["terms"], batch["label"])]
             copy = FactorModel(names, model.table.copy(), model.bias)
             copy.learn(own, rate, seed + i)
             yield pd.DataFrame({"n": [len(own)], "bias": [copy.bias], "table": [copy.table.tobytes()]})
 
-        parts = rows.repartition(PARTS).mapInPandas(improve, "n long, bias double, table binary").collect()  # PARTS models
+        parts = sample.mapInPandas(improve, "n long, bias double, table binary").collect()  # PARTS models
         model = FactorModel(names, sum(p["n"] * np.frombuffer(p["table"]) for p in parts).reshape(table.shape) / n,
                             sum(p["n"] * p["bias"] for p in parts) / n)
     return model
