@@ -93,17 +93,27 @@ def pos_counts(tagged: DataFrame, stop_list: list[str], classes: dict[str, str]
             .groupBy("class", F.col("token").alias("term")).agg(F.count(F.lit(1)).alias("n")))
 
 
-def sentence_tokens(sentences: DataFrame, stop_list: list[str]) -> DataFrame:
+def gloss_words(senses: DataFrame) -> list[str]:
+    """Distinct words of all glosses: the only context words that can decide between senses."""
+    words = senses.select(F.explode(_words(F.col("gloss"))).alias("word")).distinct()
+    return sorted(row["word"] for row in words.collect())  # the inventory has a fixed size
+
+
+def _words(gloss: Column) -> Column:
+    return F.array_distinct(F.split(F.lower(strip_space(gloss)), r"\s+"))
+
+
+def sentence_tokens(sentences: DataFrame, stop_list: list[str], known: list[str]) -> DataFrame:
     """Per sentence token: ``doc_id, sent_idx, pos, token, context``.
 
-    ``context`` is the sentence's distinct lowercased non-stop tokens,
-    computed once in the sentence row.
+    ``context`` is the sentence's distinct lowercased non-stop tokens among
+    ``known``, computed once in the sentence row; its size does not grow with
+    the sentence beyond that list.
     """
+    useful = sorted(set(known).difference(stop_list))
     staged = sentences.select("doc_id", "sent_idx", tokens(F.col("sentence")).alias("__t"))
     staged = staged.withColumn(
-        "context",
-        F.array_distinct(F.filter(F.transform("__t", lambda t: lowercase(t)),
-                                  lambda t: ~t.isin(stop_list))))
+        "context", F.array_distinct(F.filter(F.transform("__t", lambda t: lowercase(t)), lambda t: t.isin(useful))))
     return posexplode_rows(staged, "__t", ("doc_id", "sent_idx", "context"), "pos", "token")
 
 
@@ -113,22 +123,20 @@ def choose_senses(tagged: DataFrame, senses: DataFrame, stop_list: list[str]) ->
     Candidates share the token's lowercase form as lemma and, unless the
     token's sense class is ``''``, its class. The score is the number of the
     sentence's context words among the gloss words; ties go to the greatest
-    sense id; no candidate gives null.
+    sense id; no candidate gives null. Each lemma's senses are one row of the
+    joined inventory, so the choice is made within the token's row.
     """
-    inventory = bounded_broadcast(senses.select(
-        F.col("lemma").alias("__lemma"), F.col("pos").alias("__pos"), "sense_id",
-        F.array_distinct(F.split(F.lower(strip_space("gloss")), r"\s+")).alias("__gloss")).distinct())
+    sense = F.struct("pos", "sense_id", _words(F.col("gloss")).alias("gloss"))
+    inventory = bounded_broadcast(senses.filter(F.col("sense_id").isNotNull()).groupBy(F.col("lemma").alias("__lemma")).agg(
+        F.collect_list(sense).alias("__senses")))
     content = (tagged.withColumn("__lemma_key", lowercase("token"))
                .filter(~F.col("__lemma_key").isin(stop_list))
                .withColumn("__wn", sense_class(F.col("tag"))))
-    cand = content.join(
-        inventory,
-        (F.col("__lemma_key") == F.col("__lemma")) & ((F.col("__wn") == "") | (F.col("__pos") == F.col("__wn"))),
-        "left")
-    scored = cand.withColumn("__score", F.size(F.array_intersect("context", "__gloss")))
-    key = F.when(F.col("sense_id").isNotNull(), F.struct("__score", "sense_id"))
-    return (scored.groupBy("doc_id", "sent_idx", "pos", "token")
-            .agg(F.max_by("sense_id", key).alias("sense_id")))
+    found = content.join(inventory, F.col("__lemma_key") == F.col("__lemma"), "left")
+    fitting = F.filter("__senses", lambda s: (F.col("__wn") == "") | (s["pos"] == F.col("__wn")))
+    best = F.array_max(F.transform(fitting, lambda s: F.struct(
+        F.size(F.array_intersect("context", s["gloss"])).alias("score"), s["sense_id"].alias("sense_id"))))
+    return found.select("doc_id", "sent_idx", "pos", "token", best["sense_id"].alias("sense_id"))
 
 
 def top_senses(chosen: DataFrame, senses: DataFrame, n: int = 30) -> DataFrame:

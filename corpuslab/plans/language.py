@@ -59,9 +59,10 @@ def pos_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _chosen(spark: SparkSession, data_dir: str) -> DataFrame:
     stop = _stop_list(spark, data_dir)
     sentences = lg.split_sentences(_articles(spark, data_dir))
-    toks = lg.sentence_tokens(sentences, stop)
+    senses = read_table(spark, data_dir, "sense_inventory")
+    toks = lg.sentence_tokens(sentences, stop, lg.gloss_words(senses))
     tagged = lg.with_tags(toks, read_table(spark, data_dir, "pos_lexicon"))
-    return lg.choose_senses(tagged, read_table(spark, data_dir, "sense_inventory"), stop)
+    return lg.choose_senses(tagged, senses, stop)
 
 
 def disambiguate_senses(spark: SparkSession, data_dir: str) -> DataFrame:

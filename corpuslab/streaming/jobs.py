@@ -78,7 +78,7 @@ def archive_pages_stream(spark: SparkSession, source: str, records: DataFrame, c
              .parquet(stream_path(spark, source)))
     classified = classify_lines(lines)
     captures = typed_captures(classified).filter(
-        (F.col("mime") == "text/html") & (F.col("status") == 200))
+        (F.col("mime") == "text/html") & (F.col("status_text") == "200"))
     best = captures.groupBy("surt_url").agg(
         F.min(F.struct("ts", "filename", "offset", "original_url")).alias("c"))
     recs = records.select("filename", "offset", "body")

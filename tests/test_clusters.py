@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from conftest import assert_same_rows
 from corpuslab.operators import clusters as cl
 from corpuslab.plans import clusters
+from corpuslab.sources.stories import write_bundles
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -90,3 +92,13 @@ def test_headline_sample_is_seeded_and_bounded(spark, sf01):
     for r in expected:
         run = f"{r.weighting}_{r.n_topics}-topics_{r.algorithm}_{r.k}-clusters"
         assert len(per[(run, r.cluster_id)]) == min(40, r.size)
+
+
+def test_bundle_files_are_named_by_run(spark, tmp_path):
+    rows = [("x_20-topics", 1, ["b"]), ("x_20-topics", 0, ["a", None]), ("y_40-topics", 3, ["ß"])]
+    bundled = spark.createDataFrame(rows, "run string, clusterid int, text array<string>")
+    write_bundles(bundled, f"file://{tmp_path}/out")
+    read = {p.name: [json.loads(line) for line in p.read_text("utf-8").splitlines()] for p in (tmp_path / "out").iterdir()
+            if not p.name.startswith(".")}
+    assert read == {"x_20-topics.json": [{"clusterid": 0, "text": ["a", None]}, {"clusterid": 1, "text": ["b"]}],
+                    "y_40-topics.json": [{"clusterid": 3, "text": ["ß"]}]}

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from corpuslab.operators import language as lg
@@ -112,3 +113,15 @@ def test_senses_match_brute_force(spark, sf01):
     top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:30]
     got_top = [(r.rank, r.sense_id, r.n) for r in language.top_senses(spark, sf01).orderBy("rank").collect()]
     assert got_top == [(i + 1, s, n) for i, (s, n) in enumerate(top)]
+
+
+def test_sense_with_most_shared_words_wins(spark):
+    senses = spark.createDataFrame(
+        [("bank", "n", "bank.n.01", "money house"), ("bank", "n", "bank.n.02", "river side"), ("bank", "v", "bank.v.01", "river money")],
+        "lemma string, pos string, sense_id string, gloss string")
+    sentences = spark.createDataFrame([(1, 0, "Bank by the river"), (1, 1, "Bank")], "doc_id long, sent_idx int, sentence string")
+    toks = lg.sentence_tokens(sentences, ["the", "by"], lg.gloss_words(senses)).withColumn("tag", F.lit("NN"))
+    chosen = lg.choose_senses(toks, senses, ["the", "by"])
+    assert sorted((r.sent_idx, r.token, r.sense_id) for r in chosen.collect()) == [
+        (0, "Bank", "bank.n.02"), (0, "river", None), (1, "Bank", "bank.n.02")]
+    assert "hashpartitioning(doc_id" not in chosen._jdf.queryExecution().executedPlan().toString()
