@@ -20,6 +20,22 @@ from corpuslab.llm.word_table import WordTable, in_slices, split_units, word_tab
 LEAF_CHARS = 256
 
 
+def spread_units(text: str, n: int) -> list[str]:
+    """Cuts ``text`` between units into ``n`` parts of similar length; parts may be empty.
+
+    Leaves that an edit has brought together part again, so that a text full
+    of edits does not end up in one growing leaf.
+    """
+    if n == 1:
+        return [text]
+    parts: list[list[str]] = [[] for _ in range(n)]
+    at = 0
+    for unit in split_units(text):
+        parts[at * n // len(text) if text else 0].append(unit)
+        at += len(unit)
+    return ["".join(part) for part in parts]
+
+
 class TokenTree:
     """The sums of one document; ``text`` is kept in leaf-sized pieces."""
 
@@ -69,12 +85,10 @@ class TokenTree:
         new = old[:start - at] + replacement + old[end - at:]
         if not self.leaves:
             self.leaves = [""]
-        self.leaves[first] = new
-        self.leaves[first + 1:last + 1] = [""] * (last - first)
-        for i in range(first, last + 1):
-            node = self.width + i
-            self.chars[node] = len(self.leaves[i])
-            self.tokens[node] = len(self.table.encode([self.leaves[i]])[0]) // 4 if self.leaves[i] else 0
+        self.leaves[first:last + 1] = spread_units(new, last - first + 1)
+        for i, ids in enumerate(self.table.encode(self.leaves[first:last + 1]), first):
+            self.chars[self.width + i] = len(self.leaves[i])
+            self.tokens[self.width + i] = len(ids) // 4
         low, high = (self.width + first) // 2, (self.width + last) // 2
         while low:
             for node in range(low, high + 1):

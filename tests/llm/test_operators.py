@@ -68,6 +68,16 @@ def test_token_tree_follows_edits(tokenizer):
         assert tree.tokens[1] == len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def test_a_text_full_of_edits_keeps_small_leaves(tokenizer):
+    text = "1234 " * 4000
+    tree = token_trees.TokenTree(text, WordTable(tokenizer_file()))
+    encoded = sum(tree.edit(at, at + 4, "[masked]") for at in range(len(text) - 5, -1, -5))
+    assert "".join(tree.leaves) == "[masked] " * 4000
+    assert tree.tokens[1] == len(tokenizer.encode("[masked] " * 4000, add_special_tokens=False).ids)
+    assert max(map(len, tree.leaves)) < 8 * token_trees.LEAF_CHARS
+    assert encoded < 4000 * 8 * token_trees.LEAF_CHARS
+
+
 def test_packing_fills_sequences_and_loses_no_token(docs, empty, tokenizer):
     pieces = packing.pack_documents(docs, tokenizer_file(), capacity=64).collect()
     sequences, texts = defaultdict(list), defaultdict(dict)
