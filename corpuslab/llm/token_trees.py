@@ -15,51 +15,39 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslab.llm.word_table import WordTable, in_slices, split_units, word_table
+from corpuslab.llm.word_table import WordTable, split_units, word_table
 
-LEAF_CHARS = 256
-
-
-def spread_units(text: str, n: int) -> list[str]:
-    """Cuts ``text`` between units into ``n`` parts of similar length; parts may be empty.
-
-    Leaves that an edit has brought together part again, so that a text full
-    of edits does not end up in one growing leaf.
-    """
-    if n == 1:
-        return [text]
-    parts: list[list[str]] = [[] for _ in range(n)]
-    at = 0
-    for unit in split_units(text):
-        parts[at * n // len(text) if text else 0].append(unit)
-        at += len(unit)
-    return ["".join(part) for part in parts]
+LEAF_UNITS = 16  # pre-tokens with the space before them
 
 
 class TokenTree:
     """The sums of one document; ``text`` is kept in leaf-sized pieces."""
 
-    def __init__(self, text: str, table: WordTable, leaf_chars: int = LEAF_CHARS):
+    def __init__(self, text: str, table: WordTable, leaf_units: int = LEAF_UNITS):
         self.table = table
-        self.leaves: list[str] = []
-        part, size = [], 0
-        for unit in split_units(text):
-            part.append(unit)
-            size += len(unit)
-            if size >= leaf_chars:
-                self.leaves.append("".join(part))
-                part, size = [], 0
-        if part:
-            self.leaves.append("".join(part))
-        self.width = 1 << max(0, len(self.leaves) - 1).bit_length()
+        units = split_units(text) if text else []
+        n = -(-len(units) // leaf_units)
+        self.leaves = [""] * n
+        self.width = 1 << max(0, n - 1).bit_length()
         self.tokens = [0] * (2 * self.width)
         self.chars = [0] * (2 * self.width)
-        for i, ids in enumerate(table.encode(self.leaves)):
-            self.tokens[self.width + i] = len(ids) // 4
-            self.chars[self.width + i] = len(self.leaves[i])
+        self._fill(0, n, units)
         for node in range(self.width - 1, 0, -1):
             self._add_up(node)
 
+    def _fill(self, first: int, n: int, units: list[str]) -> None:
+        """Deals ``units`` evenly to ``n`` leaves from ``first`` on, and counts their tokens.
+
+        Leaves that an edit has brought together part again this way, so that a
+        text full of edits does not end up in one growing leaf.
+        """
+        self.table.learn([units])
+        for i in range(n):
+            part = units[i * len(units) // n:(i + 1) * len(units) // n]
+            leaf = self.leaves[first + i] = "".join(part)
+            self.chars[self.width + first + i] = len(leaf)
+            self.tokens[self.width + first + i] = self.table.count(part)
+
     def _add_up(self, node: int) -> None:
         self.tokens[node] = self.tokens[2 * node] + self.tokens[2 * node + 1]
         self.chars[node] = self.chars[2 * node] + self.chars[2 * node + 1]
@@ -85,10 +73,7 @@ class TokenTree:
         new = old[:start - at] + replacement + old[end - at:]
         if not self.leaves:
             self.leaves = [""]
-        self.leaves[first:last + 1] = spread_units(new, last - first + 1)
-        for i, ids in enumerate(self.table.encode(self.leaves[first:last + 1]), first):
-            self.chars[self.width + i] = len(self.leaves[i])
-            self.tokens[self.width + i] = len(ids) // 4
+        self._fill(first, last - first + 1, split_units(new))
         low, high = (self.width + first) // 2, (self.width + last) // 2
         while low:
             for node in range(low, high + 1):
@@ -116,20 +101,16 @@ def count_after_edits(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         table = word_table(tokenizer_path)
         for texts, edits in batches:
-            rows, at = [], 0
-            for part in in_slices(texts.tolist()):
-                table.encode(part)  # the new words of all these texts at once
-                for text in part:
-                    tree = TokenTree(text, table)
-                    before, encoded, limit = tree.tokens[1], 0, len(text)
-                    own = edits.iloc[at]
-                    at += 1
-                    order = sorted(((e["start"] or 0, i) for i, e in enumerate(own)), reverse=True)
-                    for start, i in order:
-                        end = min(own[i]["end"] or 0, limit)
-                        encoded += tree.edit(start, end, own[i]["replacement"] or "")
-                        limit = min(limit, start)
-                    rows.append((before, tree.tokens[1], tree.chars[1], encoded))
+            rows = []
+            for text, own in zip(texts, edits):
+                tree = TokenTree(text, table)
+                before, encoded, limit = tree.tokens[1], 0, len(text)
+                order = sorted(((e["start"] or 0, i) for i, e in enumerate(own)), reverse=True)
+                for start, i in order:
+                    end = min(own[i]["end"] or 0, limit)
+                    encoded += tree.edit(start, end, own[i]["replacement"] or "")
+                    limit = min(limit, start)
+                rows.append((before, tree.tokens[1], tree.chars[1], encoded))
             yield pd.DataFrame(rows, columns=["n_tokens_before", "n_tokens", "n_chars", "n_chars_encoded"])
 
     none = F.array().cast("array<struct<start:int,end:int,replacement:string>>")

@@ -94,14 +94,22 @@ class WordTable:
             packed = ids.tobytes()
             self.ids.update(zip(joined, (packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()))))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [split_units(text) for text in texts]
+    def learn(self, split: list[list[str]]) -> None:
+        """Puts all units of these texts into the table."""
         new = list(set(chain.from_iterable(split)).difference(self.ids))
         if len(self.ids) + len(new) > self.max_words:
             self.ids = {"": b""}
             new = list(set(chain.from_iterable(split)).difference(self.ids))
         for i in range(0, len(new), 20_000):
             self._add(new[i:i + 20_000])
+
+    def count(self, units: list[str]) -> int:
+        """Number of ids of units that are in the table."""
+        return sum(map(len, map(self.ids.__getitem__, units))) // 4
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [split_units(text) for text in texts]
+        self.learn(split)
         return [b"".join(map(self.ids.__getitem__, units)) for units in split]
 
 

@@ -58,7 +58,7 @@ def test_token_tree_follows_edits(tokenizer):
     table = WordTable(tokenizer_file())
     for _ in range(60):
         text = prose(int(RNG.integers(0, 120)))
-        tree = token_trees.TokenTree(text, table, leaf_chars=20)
+        tree = token_trees.TokenTree(text, table, leaf_units=4)
         start = int(RNG.integers(0, len(text) + 1))
         end = min(len(text), start + int(RNG.integers(0, 50)))
         new = str(RNG.choice(["", " ", "x", " é ", "  \n", "12 "]))
@@ -74,8 +74,8 @@ def test_a_text_full_of_edits_keeps_small_leaves(tokenizer):
     encoded = sum(tree.edit(at, at + 4, "[masked]") for at in range(len(text) - 5, -1, -5))
     assert "".join(tree.leaves) == "[masked] " * 4000
     assert tree.tokens[1] == len(tokenizer.encode("[masked] " * 4000, add_special_tokens=False).ids)
-    assert max(map(len, tree.leaves)) < 8 * token_trees.LEAF_CHARS
-    assert encoded < 4000 * 8 * token_trees.LEAF_CHARS
+    assert max(map(len, tree.leaves)) < 40 * token_trees.LEAF_UNITS
+    assert encoded < 4000 * 40 * token_trees.LEAF_UNITS
 
 
 def test_packing_fills_sequences_and_loses_no_token(docs, empty, tokenizer):
