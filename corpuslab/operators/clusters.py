@@ -11,13 +11,16 @@ format, which by definition holds a cluster in one record.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslab.functions.arrays import posexplode_rows
 from corpuslab.functions.text import lowercase
 from corpuslab.operators.ordering import with_positions
+from corpuslab.operators.vectors import features, l2_norm, normalize
+from corpuslab.session import bounded_broadcast
 
 RUN_COLS = ["weighting", "n_topics", "algorithm", "k"]
 NOISE_THRESHOLD = 10
@@ -124,9 +127,11 @@ def story_rows(rows: DataFrame) -> DataFrame:
     """Story records: ``position`` (rank of doc_id in its cluster) and ``story_name``.
 
     ``story_name`` is the lowercase hex SHA-1 of the UTF-8 URL plus ``.story``.
-    Positions are exact and computed without gathering a cluster in one task.
+    Positions are exact and computed on ids alone, without gathering a cluster
+    in one task. A document is at most once in a cluster.
     """
-    positioned = with_positions(rows, ["run", "cluster_id"], ["doc_id"])
+    keys = ["run", "cluster_id", "doc_id"]
+    positioned = rows.join(with_positions(rows.select(keys), ["run", "cluster_id"], ["doc_id"]), keys)
     return positioned.withColumn("story_name", F.concat(F.sha1(F.encode("url", "UTF-8")), F.lit(".story")))
 
 
@@ -143,8 +148,6 @@ def headline_sample(rows: DataFrame, n: int = 40, seed: int = 0) -> DataFrame:
     The rank filter is a per-group top-k, which Spark applies before the
     shuffle, so a huge cluster sends at most ``n`` rows per task.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy("run", "cluster_id").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
     return rows.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= n).drop("__r")
 
@@ -159,3 +162,54 @@ def scatter_points(members: DataFrame, topics: DataFrame, noise: int = NOISE_THR
         F.try_element_at("scores", F.lit(1)).alias("x"),
         F.try_element_at("scores", F.lit(2)).alias("y"),
         F.when(F.col("noise"), F.lit(-1)).otherwise(F.col("cluster_id")).cast("int").alias("label"))
+
+
+def keywords(members: DataFrame, articles: DataFrame, weights: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` terms of highest mean weight per cluster: ``run, cluster_id, rank, term, score``.
+
+    ``weights`` has ``doc_id, term, weight``. The mean is over the members that
+    have an article, 0 where a term is absent; ties go to the smaller term.
+    """
+    known = members.select("run", "cluster_id", "doc_id").join(articles.select("doc_id"), "doc_id", "left_semi")
+    sizes = known.groupBy("run", "cluster_id").agg(F.count(F.lit(1)).alias("size"))
+    sums = known.join(weights, "doc_id").groupBy("run", "cluster_id", "term").agg(F.sum("weight").alias("total"))
+    scored = sums.join(sizes, ["run", "cluster_id"]).withColumn("score", F.round(F.col("total") / F.col("size"), 9))
+    best = Window.partitionBy("run", "cluster_id").orderBy(F.desc("score"), "term")
+    return scored.filter("score > 0").withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n).select(
+        "run", "cluster_id", "rank", "term", "score")
+
+
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def silhouettes(members: DataFrame, topics: DataFrame) -> DataFrame:
+    """Per run: clusters and members with a non-zero feature vector, and their mean silhouette by cosine distance.
+
+    A member's mean distance to a cluster follows from the sum of the cluster's
+    unit vectors, so no pairs of documents are compared. Only these sums, one
+    vector per cluster, meet the members. With one cluster, the score is null.
+    """
+    known = members.filter(F.col("n_topics").isNotNull() & F.col("weighting").isin("reweighted", "original_weight"))
+    kinds = [tuple(row) for row in known.select("weighting", "n_topics").distinct().collect()]
+    if not kinds:
+        return members.limit(0).select(*RUN_COLS, F.lit(0).alias("n_clusters"), F.lit(0).cast("long").alias("n_members"),
+                                       F.lit(0.0).alias("silhouette"))
+    vectors = reduce(DataFrame.unionByName, [
+        features(topics, n, weighting).filter(l2_norm(F.col("vec")) > 0).select(
+            F.lit(weighting).alias("weighting"), F.lit(n).alias("n_topics"), "doc_id", normalize(F.col("vec")).alias("vec"))
+        for weighting, n in kinds])
+    rows = known.join(vectors, ["weighting", "n_topics", "doc_id"]).select(*RUN_COLS, "cluster_id", "vec")
+    sums = (rows.select(*RUN_COLS, "cluster_id", F.posexplode("vec").alias("i", "x")).groupBy(*RUN_COLS, "cluster_id", "i")
+            .agg(F.sum("x").alias("x"), F.count(F.lit(1)).alias("size"))
+            .groupBy(*RUN_COLS, "cluster_id").agg(F.max("size").alias("size"), F.sort_array(F.collect_list(F.struct("i", "x")))["x"].alias("total")))
+    runs = sums.groupBy(*RUN_COLS).agg(F.collect_list(F.struct("cluster_id", "size", "total")).alias("clusters"))
+
+    own = F.filter("clusters", lambda c: c["cluster_id"] == F.col("cluster_id"))[0]
+    others = F.filter("clusters", lambda c: c["cluster_id"] != F.col("cluster_id"))
+    a = F.round((own["size"] - _dot(F.col("vec"), own["total"])) / F.nullif(own["size"] - 1, F.lit(0)), 12)
+    b = F.array_min(F.transform(others, lambda c: F.round(1 - _dot(F.col("vec"), c["total"]) / c["size"], 12)))
+    measured = rows.join(bounded_broadcast(runs), RUN_COLS).select(*RUN_COLS, F.size("clusters").alias("n_clusters"), a.alias("a"), b.alias("b"))
+    score = F.when(F.col("b").isNull(), None).when(F.col("a").isNull() | (F.greatest("a", "b") == 0), 0.0).otherwise(
+        (F.col("b") - F.col("a")) / F.greatest("a", "b"))
+    return measured.groupBy(*RUN_COLS, "n_clusters").agg(F.count(F.lit(1)).alias("n_members"), F.avg(score).alias("silhouette"))

@@ -15,21 +15,13 @@ from corpuslab.functions.arrays import explode_rows, inline_rows, posexplode_row
 from corpuslab.functions.text import lowercase, tokens, with_term_counts
 from corpuslab.session import bounded_broadcast
 
-# A stop list is a small, fixed vocabulary; beyond this many terms it is not
-# inlined into expressions.
-MAX_INLINE_STOP_TERMS = 50_000
 
-
-def collect_stop_set(stop: DataFrame, max_terms: int = MAX_INLINE_STOP_TERMS) -> list[str]:
+def collect_stop_set(stop: DataFrame) -> list[str]:
     """The stop terms as a Python list, for hashed ``isin`` tests inside rows.
 
-    Fails if the list is larger than ``max_terms``, since it is copied into
-    every task's expressions.
+    A stop list is a vocabulary of fixed size: it does not grow with the corpus.
     """
-    rows = stop.select("term").limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(f"stop list has more than {max_terms} terms")
-    return sorted(r["term"] for r in rows)
+    return sorted(r["term"] for r in stop.select("term").collect())
 
 
 def tokenize(docs: DataFrame, lower: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:

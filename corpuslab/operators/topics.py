@@ -15,7 +15,9 @@ from corpuslab.functions.arrays import inline_rows, posexplode_rows
 from corpuslab.functions.porter import stem, stem_arrays_udf
 from corpuslab.functions.text import lowercase, tokens, with_term_counts
 from corpuslab.operators.frequencies import collect_stop_set
+from corpuslab.operators.joins import attach_groups
 from corpuslab.operators.ordering import with_positions
+from corpuslab.session import cut_lineage
 
 MIN_TERM_LENGTH = 3
 
@@ -63,8 +65,9 @@ def corpus_stopwords(vocab: DataFrame, ratio: float = 0.5) -> DataFrame:
 
 def tfidf(bag: DataFrame, n_docs: int) -> DataFrame:
     """``weight = n · log2(N / df)``, scaled to unit L2 length per document; zeros dropped."""
+    bag = cut_lineage(bag)  # used twice: documents are tokenized and stemmed once
     df_ = bag.groupBy("term").agg(F.count(F.lit(1)).alias("__df"))
-    raw = (bag.join(df_, "term")
+    raw = (attach_groups(bag, df_, "term", "__df", bag.count())
            .withColumn("weight", F.col("n") * F.log2(F.lit(float(n_docs)) / F.col("__df")))
            .filter(F.col("weight") != 0))
     norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("doc_id")))

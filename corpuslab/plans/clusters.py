@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpuslab.operators import clusters as cl
+from corpuslab.plans import topics
 from corpuslab.plans.sqltext import lower_sql
 from corpuslab.session import output_dir
 from corpuslab.sources import stories as sinks
-from corpuslab.sources.jsonl import read_jsonl, write_jsonl
+from corpuslab.sources.jsonl import numbered_lines, parsed_articles, read_jsonl, write_jsonl
 from corpuslab.sources.tables import read_table
 
 MEMBER_COLS = ["weighting", "n_topics", "algorithm", "k", "cluster_id", "doc_id"]
@@ -157,6 +158,28 @@ def export_corpus_jsonl(spark: SparkSession, data_dir: str, out: str | None = No
     return read_jsonl(spark, target, LEGACY_SCHEMA)
 
 
+def load_corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed documents of a corpus kept as JSON-lines files; ids are line numbers in the whole collection.
+
+    Lines that are neither blank nor a JSON object are written aside with their path and number.
+    """
+    parsed = numbered_lines(read_table(spark, data_dir, "corpus_files")).withColumn("article", parsed_articles("line"))
+    unreadable = parsed.filter(~F.col("article.readable") & F.col("line").rlike(r"\S"))
+    unreadable.select("path", "doc_id", "line").write.parquet(output_dir(spark, "unreadable-lines"))
+    return parsed.filter("article.readable").select("collection", "doc_id", "article.original_url", "article.title", "article.text")
+
+
+def cluster_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten terms of highest mean TF-IDF weight in every saved cluster of more than ten members."""
+    members = cl.drop_noise_clusters(_members(spark, data_dir))
+    return cl.keywords(members, _articles(spark, data_dir), topics.tfidf_weights(spark, data_dir))
+
+
+def score_cluster_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean silhouette of every saved run, to choose the run to export."""
+    return cl.silhouettes(_members(spark, data_dir), read_table(spark, data_dir, "doc_topics"))
+
+
 # ---- reference SQL (DuckDB) -------------------------------------------------
 
 _MEMBERS_SQL = """

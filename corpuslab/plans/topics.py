@@ -18,7 +18,7 @@ from corpuslab.operators import lsa
 from corpuslab.operators import topic_summary as ts
 from corpuslab.operators import topics as tp
 from corpuslab.session import cut_lineage
-from corpuslab.sources.tables import read_table, spread
+from corpuslab.sources.tables import data_version, read_table, spread
 
 K_MAX = 200
 COHERENCE_TOP_N = 20
@@ -74,8 +74,8 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted(spark: SparkSession, data_dir: str):
-    """``(weights, n_docs, model)`` for a data folder, fitted once per session."""
-    key = (id(spark), spark.sparkContext.applicationId, data_dir)
+    """``(weights, n_docs, model)`` for a data folder, fitted once per session and state of its tables."""
+    key = (id(spark), spark.sparkContext.applicationId, data_version(spark, data_dir, "articles", "stop_terms"))
     if key not in _FITTED:
         n_docs = _articles(spark, data_dir).count()
         weights = cut_lineage(tfidf_weights(spark, data_dir))
@@ -139,11 +139,11 @@ def topic_top_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic report as rows ``section, topic, rank, label, value``.
+    """The topic report as rows ``section, topic, rank, label, value, doc_id``.
 
     Sections: ``energy`` (sigma share per topic), ``chosen`` (topic count),
     ``coherence`` per topic, ``term`` (five top terms of chosen topics, value =
-    loading) and ``document`` (ten top titles of chosen topics).
+    loading) and ``document`` (ten top titles of chosen topics, with ``doc_id``).
     """
     weights, n_docs, model = fitted(spark, data_dir)
     k = _chosen_k(model)
@@ -161,5 +161,5 @@ def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("loading").alias("value"))
     docs = ts.top_documents(lsa.project(weights, model), _articles(spark, data_dir), k, TOP_DOCS_N).select(
         F.lit("document").alias("section"), "topic", "rank", F.col("title").alias("label"),
-        F.col("doc_id").cast("double").alias("value"))
-    return energy.unionByName(chosen).unionByName(coh).unionByName(terms).unionByName(docs)
+        F.lit(None).cast("double").alias("value"), "doc_id")
+    return energy.unionByName(chosen).unionByName(coh).unionByName(terms).unionByName(docs, allowMissingColumns=True)

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+PARSED = T.StructType([
+    T.StructField("readable", T.BooleanType()),
+    T.StructField("original_url", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("text", T.StringType()),
+])
+
 
 def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists",
                 keep_nulls: bool = True) -> None:
@@ -23,3 +34,40 @@ def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists",
 def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads JSON lines with an explicit schema; malformed lines fail the read."""
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """Lines of text files with their number in the whole collection: ``collection, path, doc_id, line``.
+
+    ``files`` has ``path`` and ``content``. A file's collection is its folder;
+    files follow each other in code-point order of their paths. A final line
+    feed starts no further line.
+    """
+    lines = F.split(F.regexp_replace("content", r"\n\z", ""), "\n", -1)
+    cut = files.select(F.regexp_extract("path", r"(?s)^(.*)/", 1).alias("collection"), "path",
+                       F.when(F.length("content") > 0, lines).otherwise(F.array().cast("array<string>")).alias("lines"))
+    before = Window.partitionBy("collection").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    starts = cut.select("collection", "path", F.size("lines").cast("long").alias("n")).select(
+        "path", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))  # one small row per file
+    return cut.join(starts, "path").select("collection", "path", "start", F.posexplode("lines").alias("i", "line")).select(
+        "collection", "path", (F.col("start") + F.col("i")).alias("doc_id"), "line")
+
+
+@F.pandas_udf(PARSED)
+def parsed_articles(lines: pd.Series) -> pd.DataFrame:
+    """URL, title and text of JSON objects, whatever their keys' case; ``readable`` is false for anything else."""
+
+    def as_text(value: object) -> str | None:
+        if value is None:
+            return None
+        return (value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)).encode("utf-8", "replace").decode()
+
+    rows = []
+    for line in lines:
+        try:
+            record = json.loads(line)
+        except (ValueError, RecursionError):
+            record = None
+        found = {key.lower(): value for key, value in record.items()} if isinstance(record, dict) else {}
+        rows.append((isinstance(record, dict), *(as_text(found.get(key)) for key in ("originalurl", "title", "text"))))
+    return pd.DataFrame(rows, columns=["readable", "original_url", "title", "text"])

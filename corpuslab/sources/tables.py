@@ -70,6 +70,11 @@ SENSE_INVENTORY = T.StructType([
     T.StructField("gloss", T.StringType()),
 ])
 
+CORPUS_FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 SCHEMAS = {
     "capture_index": CAPTURE_INDEX,
     "warc_records": WARC_RECORDS,
@@ -80,6 +85,7 @@ SCHEMAS = {
     "stop_terms": STOP_TERMS,
     "pos_lexicon": POS_LEXICON,
     "sense_inventory": SENSE_INVENTORY,
+    "corpus_files": CORPUS_FILES,
 }
 
 
@@ -92,17 +98,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def data_version(spark: SparkSession, data_dir: str, *names: str) -> tuple:
+    """Path, size and modification time of every file of the named tables; changes when their data does."""
+    found = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spreads a table read as fewer partitions than the cluster has cores.
+    """Spreads a table read as fewer than half as many partitions as the cluster has cores.
 
     Large inputs split into many partitions on their own and pass through
     unchanged. A small input stored as one block (one Parquet row group)
     would otherwise run every later text step in a single task; it is hash
     partitioned on ``keys`` (so later per-key steps need no new shuffle).
+    Where that would not even double the tasks, it is not worth a shuffle.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if 2 * df.rdd.getNumPartitions() > cores:
         return df
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(max(n, cores), *keys) if keys else df.repartition(max(n, cores))

@@ -1,17 +1,19 @@
-"""Versioned upsert tables for exactly-once ``foreachBatch`` sinks.
+"""Upsert tables for exactly-once ``foreachBatch`` sinks.
 
-Each micro-batch ``k`` writes version ``v=k`` of the table: the newest
-version before ``k`` with the batch's rows upserted by key. A batch replayed
-after a failure reads the same earlier version and rewrites ``v=k`` with the
-same content, so restarts neither lose nor double-count anything. Readers
-use the newest complete version.
+Micro-batch ``k`` writes its changed rows, and nothing else, to the folder
+``v=k``. A batch replayed after a failure writes the same folder again with the
+same content, so restarts neither lose nor double-count anything. Readers take
+the newest row of every key. A full copy every few batches bounds how many
+folders they read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -21,11 +23,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: a folder or glob as given; a single file as a glob."""
     fs, p = _fs(spark, path)
@@ -35,32 +32,36 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 
 class VersionedTable:
-    """A Parquet table under ``root`` kept as one folder per batch version."""
+    """A Parquet table under ``root``: a folder of changed rows per batch, and a full copy now and then."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType,
+                 batches_per_copy: int = 50):
         self.spark, self.root, self.keys, self.schema = spark, root.rstrip("/"), list(keys), schema
+        self.batches_per_copy = batches_per_copy
 
-    def versions(self) -> list[int]:
+    def versions(self, kind: str = "v") -> list[int]:
+        """Batches whose changes (``v``) or full copy (``full``) are completely written."""
         fs, p = _fs(self.spark, self.root)
         if not fs.exists(p):
             return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest complete version (older than ``before`` when given); empty if none."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
+        names = [st.getPath() for st in fs.listStatus(p) if st.getPath().getName().startswith(f"{kind}=")]
+        return sorted(int(path.getName().split("=")[1]) for path in names if fs.exists(path.suffix("/_SUCCESS")))
+
+    def read(self) -> DataFrame:
+        """The newest row of every key; empty if there is none."""
+        copy = max(self.versions("full"), default=None)
+        parts = [] if copy is None else [(copy, f"{self.root}/full={copy}")]
+        parts += [(v, f"{self.root}/v={v}") for v in self.versions() if copy is None or v > copy]
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={vs[-1]}")
+        frames = [self.spark.read.schema(self.schema).parquet(path).withColumn("__v", F.lit(v)) for v, path in parts]
+        if len(frames) == 1:
+            return frames[0].drop("__v")
+        newest = F.max_by(F.struct(*self.schema.fieldNames()), "__v").alias("row")
+        return reduce(DataFrame.unionByName, frames).groupBy(*[F.col(k).alias(f"__{k}") for k in self.keys]).agg(newest).select("row.*")
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        """Writes version ``batch_id``: the previous version with ``updates`` replacing rows by key."""
-        prev = self.read(before=batch_id)
-        rows = updates.select(*self.schema.fieldNames())
-        merged = prev.join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
-        merged.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
+        """Writes the batch's rows, one per key, which replace earlier rows of their keys."""
+        updates.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
+        if (batch_id + 1) % self.batches_per_copy == 0 and batch_id not in self.versions("full"):
+            self.read().write.mode("overwrite").parquet(f"{self.root}/full={batch_id}")
