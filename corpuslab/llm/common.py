@@ -1,4 +1,4 @@
-"""Helpers shared by the training-data operators: reading, staging and joins that survive hot keys."""
+"""Helpers shared by the training-data operators: reading, staging and drawing labelled rows."""
 
 from __future__ import annotations
 
@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from corpuslab.session import output_dir
 
-# A key counts as hot when it holds more than this share of all rows, so there
-# can never be more than HOT_SHARE hot keys: a table of them is safe to broadcast.
-HOT_SHARE = 1000
-
 
 def read_columns(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").select(*columns)
@@ -34,21 +30,6 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
-    """Inner join of ``rows`` with one row per ``key``, whatever share of rows a key holds.
-
-    ``size`` is the column of ``groups`` with the number of rows of the key.
-    Keys above ``total / HOT_SHARE`` rows, of which there are at most
-    ``HOT_SHARE``, are broadcast so that their rows stay where they are; the
-    others are joined by a shuffle. ``rows`` is read twice: stage it first.
-    """
-    limit = max(1, total // HOT_SHARE)
-    hot = groups.filter(F.col(size) > limit)
-    cold = groups.filter(F.col(size) <= limit)
-    return (rows.join(F.broadcast(hot), key)
-            .unionByName(rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(cold, key)))
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """Texts and labels (0 or 1) to learn from: ``text``, ``label``.
 
