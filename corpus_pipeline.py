@@ -21,22 +21,43 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.filter(quality.fit(docs, labels).score(F.col("text")) >= MIN_QUALITY)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Writes ``docs`` with ``__row``, a number that only one row has; ids may be missing or repeat."""
+    return staged(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+
+
+def numbered_by_id(docs: DataFrame) -> DataFrame:
+    """The same with numbers that rise with ``doc_id``; rows without an id come last."""
+    return numbered(docs.withColumn("__row", F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), "__row"))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of equal texts."""
-    kept = exact_copies.find_exact_copies(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    """Keeps one document of each group of equal texts, whether ids are missing, repeat or not."""
+    rows = numbered(docs)
+    found = exact_copies.find_exact_copies(rows.select(F.struct("doc_id", "__row").alias("doc_id"), "text"))
+    return rows.join(found.filter("kept").select("doc_id.__row"), "__row", "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group linked by shared word 5-grams."""
-    kept = ngram_join.similar_groups(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keeps the document with the smallest id of each group linked by shared word 5-grams.
+
+    Documents without an id are compared, too, and give way to those with one.
+    """
+    rows = numbered_by_id(docs)
+    found = ngram_join.similar_groups(rows.select(F.col("__row").alias("doc_id"), "text"))
+    kept = found.filter("doc_id = component_id").select(F.col("doc_id").alias("__row"))
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages of 200 bytes or more that an earlier document, or the text itself, already has."""
-    cut = repeats.cut_repeats(docs, keep_first=True).withColumn("text", F.col("cut.kept").cast("string"))
-    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    """Cuts passages of 200 bytes or more that an earlier document, or the text itself, already has.
+
+    Documents are in order of their ids; those without one come last.
+    """
+    rows = numbered_by_id(docs).withColumnRenamed("doc_id", "__id").withColumnRenamed("__row", "doc_id")
+    cut = repeats.cut_repeats(rows, keep_first=True).withColumn("text", F.col("cut.kept").cast("string"))
+    cut = cut.withColumn("n_chars", F.char_length("text").cast("long")).withColumn("doc_id", F.col("__id"))
+    return cut.select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
