@@ -27,6 +27,7 @@ DEPTH = 5
 END = b"\xff"  # never part of a UTF-8 text
 BLOCK_BYTES = 32_000_000
 SLICE_BYTES = 1_000_000
+GROUP_STRINGS = 20_000  # byte strings whose trees one group holds, about
 LOG2 = np.log(2)
 
 
@@ -128,52 +129,62 @@ class Level:
 
 
 def levels(strings: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[Level]]]:
-    """For each decision: its place in the byte, its outcome, and the nodes of context lengths 1 to ``DEPTH``."""
+    """For each decision: its place in the byte, its outcome, and the nodes of context lengths 2 to ``DEPTH``."""
     symbol, context = strings & 0xFF, strings >> 8
     for i in range(8):
         place, bit = symbol >> (8 - i) | 1 << i, symbol >> (7 - i) & 1
         found: list[Level] = []
-        for depth in range(DEPTH, 0, -1):
+        for depth in range(DEPTH, 1, -1):
             keys = (context & (1 << 8 * depth) - 1) << 8 | place
             found.insert(0, Level(keys, bit, n, found[0] if found else None))
         yield place, bit, found
 
 
 def _top_nodes(rows: pd.DataFrame) -> pd.DataFrame:
-    tops = [pd.DataFrame({"place": top.keys & 0xFF, "zeros": top.zeros, "ones": top.ones, "below": top.log_weighted})
+    """Counts and weights of the nodes of context length 2, by the node of length 1 above them."""
+    tops = [pd.DataFrame({"node": top.keys & 0xFFFF, "zeros": top.zeros, "ones": top.ones, "below": top.log_weighted})
             for _, _, (top, *_) in levels(rows["string"].to_numpy(), rows["n"].to_numpy())]
     return pd.concat(tops)
 
 
+def _joined(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """``size`` nodes from those below them: zeros, ones and weight for stopping there; and their weighted logs."""
+    zeros, ones, below = (np.bincount(nodes, x, size) for x in (zeros, ones, below))
+    own = log_estimate(zeros, ones)
+    log_weighted = np.logaddexp(own, below) - LOG2
+    return np.stack([zeros, ones, np.exp(own - LOG2 - log_weighted)]), log_weighted
+
+
 def string_scores(counts: DataFrame) -> DataFrame:
     """Log10 probability of the last byte of every string after the bytes before it: ``string``, ``score``.
 
-    ``counts`` has ``string`` and ``n``, the training count, which may be 0.
-    Subtrees of different preceding bytes meet only in the root, which has 255 nodes.
+    ``counts`` has ``string`` and ``n``, the training count, which may be 0; it
+    is read several times. Strings are grouped by their two preceding bytes.
+    Subtrees of different groups meet only in the nodes of context lengths 0
+    and 1, of which there are at most 65,536.
     """
-    trees = counts.groupBy(F.expr("string >> 8 & 255").alias("before"))
-    tops = trees.applyInPandas(_top_nodes, "place long, zeros double, ones double, below double").groupBy("place").agg(
-        F.sum("zeros"), F.sum("ones"), F.sum("below")).collect()
-    root = np.zeros((256, 2))
-    root[:, 0] = 0.5
-    for place, zeros, ones, below in tops:
-        own = log_estimate(np.array([zeros]), np.array([ones]))[0]
-        root[place] = (ones + 0.5) / (zeros + ones + 1), np.exp(own - np.logaddexp(own, below))
+    groups = 1 + counts.count() // GROUP_STRINGS
+    trees = counts.groupBy(F.pmod(F.xxhash64(F.expr("string >> 8 & 65535")), F.lit(groups)).alias("trees"))
+    tops = trees.applyInPandas(_top_nodes, "node long, zeros double, ones double, below double").groupBy("node").agg(
+        F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("below").alias("below")).toPandas()
+    after_one, log_weighted = _joined(*(tops[c].to_numpy() for c in ("node", "zeros", "ones", "below")), 1 << 16)
+    root, _ = _joined(np.arange(1 << 16) & 0xFF, after_one[0], after_one[1], log_weighted, 1 << 8)
 
     def predict(rows: pd.DataFrame) -> pd.DataFrame:
-        score = np.zeros(len(rows))
-        for place, bit, nodes in levels(rows["string"].to_numpy(), rows["n"].to_numpy()):
-            one, stop = root[place].T
-            final = np.where(bit == 1, one, 1 - one)
-            mixed, carry = stop * final, 1 - stop
-            for level in nodes:
-                total = (level.zeros + level.ones)[level.of]
-                here = (np.where(bit == 1, level.ones[level.of], level.zeros[level.of]) + 0.5) / (total + 1)
+        strings, score = rows["string"].to_numpy(), np.zeros(len(rows))
+        before = strings & 0xFF00
+        for place, bit, deeper in levels(strings, rows["n"].to_numpy()):
+            nodes = [root[:, place], after_one[:, before | place],
+                     *((level.zeros[level.of], level.ones[level.of], level.stop[level.of]) for level in deeper)]
+            final, mixed, carry = 0.5, 0.0, 1.0
+            for zeros, ones, stop in nodes:
+                total = zeros + ones
+                here = (np.where(bit == 1, ones, zeros) + 0.5) / (total + 1)
                 final = np.where(total > 0, mixed + carry * here, final)
-                mixed = mixed + carry * level.stop[level.of] * here
-                carry = carry * (1 - level.stop[level.of])
+                mixed = mixed + carry * stop * here
+                carry = carry * (1 - stop)
             score += np.log10(final)
-        return pd.DataFrame({"string": rows["string"], "score": score})
+        return pd.DataFrame({"string": strings, "score": score})
 
     return trees.applyInPandas(predict, "string long, score double")
 

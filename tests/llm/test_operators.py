@@ -168,6 +168,23 @@ def test_likelihoods(docs, empty):
     assert language_model.score_texts(empty.withColumn("learn", F.lit(True))).count() == 0
 
 
+def test_strings_after_one_byte_are_dealt_to_several_tasks(spark, monkeypatch):
+    before = np.repeat(np.arange(97, 117), 20) << 16 | ord("e") << 8
+    rows = [(int(s), int(n)) for s, n in zip(before | np.tile(np.arange(97, 117), 20), RNG.integers(0, 9, 400))]
+    counts = spark.createDataFrame(rows, "string long, n long")
+    whole = {r["string"]: r["score"] for r in language_model.string_scores(counts).collect()}
+    monkeypatch.setattr(language_model, "GROUP_STRINGS", 20, raising=False)
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        parts = language_model.string_scores(counts).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(name, old)
+    assert len({r["task"] for r in parts}) > 1
+    assert {r["string"]: r["score"] for r in parts} == pytest.approx(whole)
+
+
 @pytest.mark.parametrize("module, column", [(quality, "quality"), (toxicity, "toxic")])
 def test_classifiers_on_held_out_labels(spark, module, column):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
