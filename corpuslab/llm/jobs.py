@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslab.llm import bpe, exact_copies, language_model, ngram_join, packing, quality, repeats, toxicity, vector_search
-from corpuslab.llm.common import read_columns, tokenizer_file
+from corpuslab.llm import (bpe, centroid_clusters, exact_copies, language_model, ngram_join, packing, personal_data, quality, repeats,
+                           toxicity, vector_codes, vector_search)
+from corpuslab.llm.common import read_columns, staged, tokenizer_file
+from corpuslab.operators.joins import attach_groups
 
 
 def held_out(doc_id: Column, parts: int = 5, part: int = 0) -> Column:
@@ -85,3 +87,45 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     apart = held_out(F.col("doc_id"), 7, 2)
     scored = language_model.score_texts(docs.withColumn("learn", ~apart))
     return scored.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mail and network addresses, card, phone and account numbers in every document, as ``kind:start:end``.
+
+    The digest covers the four kinds that have counts; ``spans`` lists all.
+    """
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    found = docs.select("doc_id", personal_data.personal_data(F.col("text")).alias("found"))
+    counted = ("email", "ip", "card", "phone")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in counted],
+                        F.sha2(listed(of_kinds(*counted)), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors of 64 components in eight clusters, with the distance of each to its centroid."""
+    vectors = read_columns(spark, data_dir, "embeddings", F.col("vec_id").alias("id"), vector_search.quantized(F.col("embedding")).alias("vector"))
+    found = centroid_clusters.cluster(vectors.filter(F.size("vector") == 64), k=8, rounds=10, seed=3)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors as eight codes, one for each part, with the error of each vector and of all with its label."""
+    vectors = read_columns(spark, data_dir, "embeddings", F.col("vec_id").alias("id"), "label",
+                           vector_search.quantized(F.col("embedding"), 4096).alias("vector"))
+    found, codebooks = vector_codes.compress(vectors, parts=8, entries=16, rounds=6)
+    key = F.coalesce(F.col("label").cast("string"), F.lit(""))
+    coded = staged(found.withColumn("key", key), "vector-codes")
+    labels = coded.groupBy("key").agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("n"))
+    digits = F.array_join(F.transform("codes", lambda code: F.lpad(F.lower(F.hex(code)), 2, "0")), "")
+    numbers = ",".join(str(x) for x in codebooks.ravel())
+    return attach_groups(coded, labels, "key", "n", coded.count()).select(
+        F.col("id").alias("vec_id"), digits.alias("code"), "error", "label_error",
+        F.sha2(F.lit(numbers), 256).alias("codebooks_sha256"))
