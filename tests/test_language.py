@@ -79,7 +79,7 @@ def test_lesk_worked_example(spark):
     lexicon = spark.createDataFrame([("bank", "NN", 5)], "word string, tag string, freq long")
     for text, want in [("river bank flooded", "bank.n.01"), ("the bank opened", "bank.n.02")]:
         sents = lg.split_sentences(spark.createDataFrame([(1, text)], "doc_id long, text string"))
-        tagged = lg.with_tags(lg.sentence_tokens(sents, ["the"]), lexicon)
+        tagged = lg.with_tags(lg.sentence_tokens(sents, ["the"], lg.gloss_words(senses)), lexicon)
         got = {r.token: r.sense_id for r in lg.choose_senses(tagged, senses, ["the"]).collect()}
         assert got["bank"] == want
 
