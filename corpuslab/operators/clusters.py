@@ -21,6 +21,7 @@ from corpuslab.functions.text import lowercase
 from corpuslab.operators.ordering import with_positions
 from corpuslab.operators.vectors import features, l2_norm, normalize
 from corpuslab.session import bounded_broadcast
+from corpuslab.sources.stories import story_name
 
 RUN_COLS = ["weighting", "n_topics", "algorithm", "k"]
 NOISE_THRESHOLD = 10
@@ -95,15 +96,22 @@ def export_rows(members: DataFrame, articles: DataFrame, noise: int = NOISE_THRE
         F.coalesce(lowercase("text"), F.lit("")).alias("text"))
 
 
-def bundles(rows: DataFrame) -> DataFrame:
+def bundles(rows: DataFrame, max_docs: int | None = None) -> DataFrame:
     """One record per (run, cluster): aligned ``text``, ``originalurl``, ``title`` lists by doc_id.
 
-    The whole cluster becomes one record, as the bundle format requires.
+    The whole cluster becomes one record, as the bundle format requires. With
+    ``max_docs``, records hold that many documents at most and have a ``part``
+    from 0; joined in its order, they give the whole lists.
     """
     entry = F.struct("doc_id", "text", F.col("url").alias("originalurl"), "title")
-    grouped = rows.groupBy("run", "cluster_id").agg(F.sort_array(F.collect_list(entry)).alias("e"))
+    keys, part = ["run", "cluster_id"], []
+    if max_docs:
+        positions = with_positions(rows.select(*keys, "doc_id"), keys, ["doc_id"])
+        rows = rows.join(positions, [*keys, "doc_id"]).withColumn("part", F.floor(F.col("position") / max_docs).cast("int"))
+        part = ["part"]
+    grouped = rows.groupBy(*keys, *part).agg(F.sort_array(F.collect_list(entry)).alias("e"))
     return grouped.select(
-        "run", F.col("cluster_id").alias("clusterid"),
+        "run", F.col("cluster_id").alias("clusterid"), *part,
         F.col("e.text").alias("text"), F.col("e.originalurl").alias("originalurl"),
         F.col("e.title").alias("title"))
 
@@ -132,14 +140,13 @@ def story_rows(rows: DataFrame) -> DataFrame:
     """
     keys = ["run", "cluster_id", "doc_id"]
     positioned = rows.join(with_positions(rows.select(keys), ["run", "cluster_id"], ["doc_id"]), keys)
-    return positioned.withColumn("story_name", F.concat(F.sha1(F.encode("url", "UTF-8")), F.lit(".story")))
+    return positioned.withColumn("story_name", story_name("url"))
 
 
-def story_files(stories: DataFrame) -> DataFrame:
-    """One row per story name: URL and text of the member with the greatest (cluster_id, position)."""
+def story_files(stories: DataFrame, *within: str) -> DataFrame:
+    """One row per story name (and ``within``): URL and text of the member with the greatest (cluster_id, position)."""
     best = F.max_by(F.struct("url", "text"), F.struct("cluster_id", "position"))
-    return stories.groupBy("story_name").agg(best.alias("b")).select(
-        "story_name", "b.url", "b.text")
+    return stories.groupBy(*within, "story_name").agg(best.alias("b")).select(*within, "story_name", "b.url", "b.text")
 
 
 def headline_sample(rows: DataFrame, n: int = 40, seed: int = 0) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 HOT_SHARE = 1000
 
 
-def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+def attach_groups(rows: DataFrame, groups: DataFrame, key: str | list[str], size: str, total: int) -> DataFrame:
     """Inner join of ``rows`` with one row per ``key``, whatever share of rows a key holds.
 
-    ``size`` is the column of ``groups`` with the number of rows of the key.
+    ``key`` is one column or several. ``size`` is the column of ``groups`` with
+    the number of rows of the key, or less.
     Keys above ``total / HOT_SHARE`` rows, of which there are at most
     ``HOT_SHARE``, are broadcast so that their rows stay where they are; the
     others are joined by a shuffle. ``rows`` is read twice: write it first.

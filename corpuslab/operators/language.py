@@ -15,12 +15,13 @@ sentence's row until a final per-term count.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslab.functions.arrays import posexplode_rows
 from corpuslab.functions.text import lowercase, strip_space, tokens
-from corpuslab.session import bounded_broadcast
+from corpuslab.session import BROADCAST_MAX_ROWS, bounded_broadcast
 
 # Abbreviations whose final period never ends a sentence (case-sensitive).
 ABBREVIATIONS = ("Mr", "Ms", "Mrs", "Dr", "U.S", "N.Y", "a.m", "p.m")
@@ -39,6 +40,12 @@ SENSE_CLASSES = {"NN": "n", "JJ": "a", "VB": "v", "RB": "r"}
 POS_CLASSES = {"nouns": "NN", "verbs": "VB", "adjectives": "JJ", "adverbs": "RB"}
 MIN_WORD_LENGTH = 3
 
+# Endings that tell the tag of an unknown word; the first that fits counts.
+WORD_ENDINGS = (("ing", "VBG"), ("ed", "VBD"), ("ly", "RB"), ("s", "NNS"))
+
+# (tag, becomes, if this tag is among, so many tokens before it), applied in order.
+CONTEXT_RULES = (("NN", "VB", "TO", 1), ("VBP", "VB", "MD", 3), ("NN", "VB", "MD", 2), ("VB", "NN", "DT", 2), ("VBD", "VBN", "VBZ", 3))
+
 
 def sentence_array(text: Column) -> Column:
     """Ordered, trimmed, non-empty sentences of ``text`` (empty array for null)."""
@@ -71,6 +78,44 @@ def with_tags(toks: DataFrame, lexicon: DataFrame, column: str = "token") -> Dat
         .drop("__w1", "__t1", "__w2", "__t2")
 
 
+def guessed_tag(token: str, pos: int) -> str:
+    """Tag of a word that the lexicon lacks, from its form and place in the sentence."""
+    if any(c.isdigit() for c in token):
+        return "CD"
+    if pos and token[0].isupper():
+        return "NNP"
+    return next((tag for ending, tag in WORD_ENDINGS if token.endswith(ending)), "NN")
+
+
+def in_context(tags: list[str]) -> list[str]:
+    """Applies ``CONTEXT_RULES`` in order; each sees the tags that the one before left."""
+    for old, new, cue, reach in CONTEXT_RULES:
+        if old in tags and cue in tags:
+            tags = [new if tag == old and cue in tags[max(0, i - reach):i] else tag for i, tag in enumerate(tags)]
+    return tags
+
+
+def context_tags(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``doc_id, sent_idx, pos, token, tag`` with tags that depend on the form of unknown words and on neighbours.
+
+    Every sentence is tagged within its row. The lexicon has a fixed size,
+    which is checked, and is sent to every worker.
+    """
+    words = best_tags(lexicon).limit(BROADCAST_MAX_ROWS + 1).collect()
+    if len(words) > BROADCAST_MAX_ROWS:
+        raise ValueError(f"a lexicon of over {BROADCAST_MAX_ROWS} words is too large to send to every worker")
+    known = {row["word"]: row["tag"] for row in words}
+
+    @F.pandas_udf("array<string>")
+    def tag(sentences: pd.Series) -> pd.Series:
+        return pd.Series([in_context([known.get(t) or known.get(t.lower()) or guessed_tag(t, i) for i, t in enumerate(tokens)])
+                          for tokens in sentences], dtype=object)
+
+    split = sentences.select("doc_id", "sent_idx", tokens(F.col("sentence")).alias("__t"))
+    pairs = split.select("doc_id", "sent_idx", F.arrays_zip(F.col("__t").alias("token"), tag("__t").alias("tag")).alias("__p"))
+    return posexplode_rows(pairs, "__p", ("doc_id", "sent_idx"), "pos", "p").select("doc_id", "sent_idx", "pos", "p.token", "p.tag")
+
+
 def sense_class(tag: Column) -> Column:
     """``n``, ``a``, ``v``, ``r`` for NN*, JJ*, VB*, RB* tags; otherwise ``''``."""
     prefix = F.substring(tag, 1, 2)

@@ -7,14 +7,20 @@ them to fresh folders from :func:`corpuslab.session.output_dir`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corpuslab.functions.stoplist import TOPIC_LISTS, build_stoplist
+from corpuslab.functions.text import lowercase
 from corpuslab.operators import clusters as cl
+from corpuslab.operators.summaries import assign, summarize, term_rarity
+from corpuslab.operators.topics import tfidf
 from corpuslab.plans import topics
 from corpuslab.plans.sqltext import lower_sql
-from corpuslab.session import output_dir
+from corpuslab.session import as_table, output_dir
 from corpuslab.sources import stories as sinks
 from corpuslab.sources.jsonl import numbered_lines, parsed_articles, read_jsonl, write_jsonl
 from corpuslab.sources.tables import read_table
@@ -73,9 +79,10 @@ def cluster_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unbundle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exported bundles unpacked into one row per article and list position."""
-    bundled = cl.bundles(_export_rows(spark, data_dir, cl.EXPORTED_RUNS))
-    return cl.unbundle(bundled).select("run", "clusterid", "position", "text", "originalurl", "title")
+    """One row per article of the exported bundles with its list position, which needs no bundle to be built."""
+    rows = _export_rows(spark, data_dir, cl.EXPORTED_RUNS)
+    return cl.story_rows(rows).select("run", F.col("cluster_id").alias("clusterid"), F.col("position").cast("int"), "text",
+                                      F.col("url").alias("originalurl"), "title")
 
 
 def headline_report(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -83,9 +90,11 @@ def headline_report(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFr
 
     Also writes a text report per run.
     """
-    members = _members(spark, data_dir)
-    rows = cl.export_rows(members, _articles(spark, data_dir))
-    sample = cl.headline_sample(rows, n=40, seed=seed).select("run", "cluster_id", "doc_id", "title")
+    articles = _articles(spark, data_dir)
+    members = cl.drop_noise_clusters(_members(spark, data_dir)).join(articles.select("doc_id"), "doc_id", "left_semi")
+    picked = cl.headline_sample(members, n=40, seed=seed).select("run", "cluster_id", "doc_id")
+    sample = as_table(picked.join(articles.select("doc_id", lowercase("title").alias("title")), "doc_id").select(
+        "run", "cluster_id", "doc_id", "title"), "headline-sample")
     sinks.write_headline_reports(sample, output_dir(spark, "headlines"))
     return sample
 
@@ -96,8 +105,8 @@ def _stories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def story_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Story records of the default run; writes story files and both manifests."""
-    stories = _stories(spark, data_dir).select(
-        "cluster_id", "position", "doc_id", "url", "story_name", "text")
+    stories = as_table(_stories(spark, data_dir).select(
+        "cluster_id", "position", "doc_id", "url", "story_name", "text"), "story-rows")
     target = out or output_dir(spark, "stories")
     sinks.write_story_files(cl.story_files(stories), target)
     sinks.write_manifests(stories, target)
@@ -180,6 +189,27 @@ def score_cluster_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.silhouettes(_members(spark, data_dir), read_table(spark, data_dir, "doc_topics"))
 
 
+def _term_weights(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Topic stop list, TF-IDF weights and term rarity of the corpus, from one reading of its texts."""
+    stop = build_stoplist(read_table(spark, data_dir, "stop_terms"), TOPIC_LISTS)
+    bag = as_table(topics.bag_of_words(spark, data_dir), "bag-of-words")
+    n_docs = _articles(spark, data_dir).count()
+    return stop, tfidf(bag, n_docs), term_rarity(bag, n_docs)
+
+
+def summarize_clusters(spark: SparkSession, data_dir: str, run: Sequence[str] = cl.STORY_RUN, n: int = 5) -> DataFrame:
+    """The five sentences of every exported cluster that are closest to what its articles have in common."""
+    members = cl.drop_noise_clusters(cl.select_runs(_members(spark, data_dir), [run]))
+    return summarize(members, _articles(spark, data_dir), *_term_weights(spark, data_dir), n)
+
+
+def assign_new_articles(spark: SparkSession, data_dir: str, run: Sequence[str] = cl.STORY_RUN) -> DataFrame:
+    """The cluster of a saved run that each newly arrived article is closest to."""
+    members = cl.drop_noise_clusters(cl.select_runs(_members(spark, data_dir), [run]))
+    new = as_table(load_corpus_files(spark, data_dir).select(F.struct("collection", "doc_id").alias("doc_id"), "text"), "new-articles")
+    return assign(new, members, *_term_weights(spark, data_dir)).select("doc_id.*", "cluster_id", "score")
+
+
 # ---- reference SQL (DuckDB) -------------------------------------------------
 
 _MEMBERS_SQL = """

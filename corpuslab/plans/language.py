@@ -38,6 +38,11 @@ def tag_pos(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tagged_tokens(spark, data_dir).select("doc_id", F.col("pos").cast("int"), "token", "tag")
 
 
+def tag_pos_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags that also follow from the form of unknown words and from neighbouring tags: ``doc_id, sent_idx, pos, token, tag``."""
+    return lg.context_tags(split_sentences(spark, data_dir), read_table(spark, data_dir, "pos_lexicon"))
+
+
 def sense_pos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token's tag and word-sense class (n, a, v, r or '')."""
     return _tagged_tokens(spark, data_dir).select(

@@ -9,16 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslab.functions.stoplist import BOILERPLATE_LISTS, build_stoplist
+from corpuslab.functions.html import page_title
+from corpuslab.operators import archive
 from corpuslab.operators import boilerplate as bp
 from corpuslab.operators.frequencies import collect_stop_set
 from corpuslab.functions.arrays import posexplode_rows
+from corpuslab.session import as_table
 from corpuslab.sources.tables import read_table, spread
 
 
+def boilerplate_stop_list(spark: SparkSession, data_dir: str) -> list[str]:
+    return collect_stop_set(build_stoplist(read_table(spark, data_dir, "stop_terms"), BOILERPLATE_LISTS))
+
+
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    stop = collect_stop_set(build_stoplist(read_table(spark, data_dir, "stop_terms"), BOILERPLATE_LISTS))
     pages = spread(read_table(spark, data_dir, "page_dumps"))
-    return bp.with_blocks(pages, stop)
+    return bp.with_blocks(pages, boilerplate_stop_list(spark, data_dir))
 
 
 def clean_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +54,14 @@ def classify_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
         b["stop_share"].alias("stopword_share"), b["heading"].alias("heading"),
         F.col("x.cf_class").alias("initial_class"), F.col("x.class").alias("final_class"),
         (F.col("x.class") != "good").alias("is_boilerplate"))
+
+
+def page_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the main text of each page changed from fetch to fetch: one row per version.
+
+    Fetches without HTML and error pages neither start nor end a version.
+    """
+    fetches = spread(read_table(spark, data_dir, "page_snapshots")).withColumn("title", page_title("html"))
+    texts = bp.with_blocks(archive.drop_error_pages(fetches), boilerplate_stop_list(spark, data_dir), "html")
+    return archive.page_versions(as_table(
+        texts.select("surt_url", "ts", "snapshot_id", bp.main_text(F.col("blocks")).alias("text")), "page-texts"))

@@ -58,6 +58,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def as_table(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new folder and reads it back, so that what uses it several times reads only the columns it needs."""
+    path = output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast of ``df`` only after checking that it is small.
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corpuslab.sources.stories import qualified
+
 PARSED = T.StructType([
     T.StructField("readable", T.BooleanType()),
     T.StructField("original_url", T.StringType()),
@@ -53,6 +55,24 @@ def numbered_lines(files: DataFrame) -> DataFrame:
         "collection", "path", (F.col("start") + F.col("i")).alias("doc_id"), "line")
 
 
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for text files in storage, which are read in splits: no task holds a whole file.
+
+    Splits number their lines on their own; a table with the line count of each
+    split, its only use of a second reading, tells where each begins.
+    """
+    base = qualified(spark, folder).rstrip("/") + "/"
+    split = ["path", "block"]
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder).select(
+        F.replace("_metadata.file_path", F.lit(base), F.lit("")).alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
+    lines = lines.withColumn("collection", F.regexp_extract("path", r"(?s)^(.*)/", 1))
+    before = Window.partitionBy("collection").orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.groupBy("collection", *split).agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).select(
+        *split, (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(starts, split).select("collection", "path", (F.col("row") + F.col("shift")).alias("doc_id"), "line")
+
+
 @F.pandas_udf(PARSED)
 def parsed_articles(lines: pd.Series) -> pd.DataFrame:
     """URL, title and text of JSON objects, whatever their keys' case; ``readable`` is false for anything else."""

@@ -75,6 +75,20 @@ CORPUS_FILES = T.StructType([
     T.StructField("content", T.StringType()),
 ])
 
+CRAWL_FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+EXPERIMENT_FILES = CORPUS_FILES
+
+PAGE_SNAPSHOTS = T.StructType([
+    T.StructField("snapshot_id", T.LongType()),
+    T.StructField("surt_url", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("html", T.StringType()),
+])
+
 SCHEMAS = {
     "capture_index": CAPTURE_INDEX,
     "warc_records": WARC_RECORDS,
@@ -86,6 +100,9 @@ SCHEMAS = {
     "pos_lexicon": POS_LEXICON,
     "sense_inventory": SENSE_INVENTORY,
     "corpus_files": CORPUS_FILES,
+    "crawl_files": CRAWL_FILES,
+    "experiment_files": EXPERIMENT_FILES,
+    "page_snapshots": PAGE_SNAPSHOTS,
 }
 
 
