@@ -6,13 +6,17 @@ with the columns of ``documents``; the last returns training sequences.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslab.llm import exact_copies, ngram_join, packing, quality, repeats
 from corpuslab.llm.common import read_columns, staged, tokenizer_file
+from corpuslab.session import bounded_broadcast
 
 MIN_QUALITY = 0.3
+MAX_SENT_IDS = 1_000_000  # dropped ids that are sent to every executor; with more, rows are joined by a shuffle
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,21 +25,31 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.filter(quality.fit(docs, labels).score(F.col("text")) >= MIN_QUALITY)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """Writes ``docs`` with ``__row``, a number that only one row has; ids may be missing or repeat."""
-    return staged(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+def numbered(docs: DataFrame, nulls_last: bool = True) -> tuple[DataFrame, str]:
+    """``docs`` with a number that only one row has and that rises with ``doc_id``, and that column's name.
+
+    Ids that are all there and differ are such numbers. Otherwise the rows are
+    sorted, numbered and written, so that numbers stay with their rows.
+    """
+    row = next(name for i in count() if (name := f"row_{i}") not in docs.columns)
+    odd = docs.groupBy("doc_id").count().filter("doc_id is null or count > 1")
+    if odd.isEmpty():
+        return docs.withColumn(row, F.col("doc_id")), row
+    order = F.asc_nulls_last("doc_id") if nulls_last else F.asc_nulls_first("doc_id")
+    fixed = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    return staged(fixed.orderBy(order, row).withColumn(row, F.monotonically_increasing_id()), "numbered"), row
 
 
-def numbered_by_id(docs: DataFrame) -> DataFrame:
-    """The same with numbers that rise with ``doc_id``; rows without an id come last."""
-    return numbered(docs.withColumn("__row", F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), "__row"))
+def without(rows: DataFrame, dropped: DataFrame, row: str) -> DataFrame:
+    """Removes the ``dropped`` numbers; while these are few, texts stay where they are."""
+    return rows.join(bounded_broadcast(staged(dropped, "dropped"), MAX_SENT_IDS), row, "left_anti").drop(row)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of equal texts, whether ids are missing, repeat or not."""
-    rows = numbered(docs)
-    found = exact_copies.find_exact_copies(rows.select(F.struct("doc_id", "__row").alias("doc_id"), "text"))
-    return rows.join(found.filter("kept").select("doc_id.__row"), "__row", "left_semi").select(docs.columns)
+    """Keeps the document with the largest id of each group of equal texts, whether ids are missing, repeat or not."""
+    rows, row = numbered(docs, nulls_last=False)
+    found = exact_copies.find_exact_copies(rows.select(F.col(row).alias("doc_id"), "text"))
+    return without(rows, found.filter("not kept").select(F.col("doc_id").alias(row)), row)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,10 +57,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Documents without an id are compared, too, and give way to those with one.
     """
-    rows = numbered_by_id(docs)
-    found = ngram_join.similar_groups(rows.select(F.col("__row").alias("doc_id"), "text"))
-    kept = found.filter("doc_id = component_id").select(F.col("doc_id").alias("__row"))
-    return rows.join(kept, "__row", "left_semi").select(docs.columns)
+    rows, row = numbered(docs)
+    found = ngram_join.similar_groups(rows.select(F.col(row).alias("doc_id"), "text"))
+    return without(rows, found.filter("doc_id != component_id").select(F.col("doc_id").alias(row)), row)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +67,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents are in order of their ids; those without one come last.
     """
-    rows = numbered_by_id(docs).withColumnRenamed("doc_id", "__id").withColumnRenamed("__row", "doc_id")
-    cut = repeats.cut_repeats(rows, keep_first=True).withColumn("text", F.col("cut.kept").cast("string"))
-    cut = cut.withColumn("n_chars", F.char_length("text").cast("long")).withColumn("doc_id", F.col("__id"))
-    return cut.select(docs.columns)
+    rows, row = numbered(docs)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("document")
+    cut = repeats.cut_repeats(rows.select(F.col(row).alias("doc_id"), "text", others), keep_first=True)
+    text = F.col("cut.kept").cast("string")
+    new = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return cut.select(*[(new[c] if c in new else F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
