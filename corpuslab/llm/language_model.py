@@ -25,7 +25,7 @@ from corpuslab.llm.common import staged
 
 DEPTH = 5
 END = b"\xff"  # never part of a UTF-8 text
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 16_000_000
 SLICE_BYTES = 1_000_000
 GROUP_STRINGS = 20_000  # byte strings whose trees one group holds, about
 LOG2 = np.log(2)
@@ -189,12 +189,6 @@ def string_scores(counts: DataFrame) -> DataFrame:
     return trees.applyInPandas(predict, "string long, score double")
 
 
-def string_key(strings: np.ndarray) -> list[bytes]:
-    """Strings as keys of the model table; the end mark in front tells them from words."""
-    packed = strings.astype(">i8").tobytes()
-    return [END + packed[i:i + 8] for i in range(0, len(packed), 8)]
-
-
 def score_texts(docs: DataFrame) -> DataFrame:
     """Scores every text with models learned from the texts marked ``learn``.
 
@@ -215,28 +209,27 @@ def score_texts(docs: DataFrame) -> DataFrame:
     distinct, total = words.agg(F.count(F.lit(1)), F.sum("n")).first()
     total, distinct = (total or 0) + ends, distinct + (ends > 0)
 
-    scored = string_scores(strings).select(
-        F.concat(F.lit(END), F.unhex(F.lpad(F.hex("string"), 16, "0"))).alias("key"), F.col("score").alias("value"))
-    model = words.select(F.col("word").alias("key"), F.col("n").cast("double").alias("value")).unionByName(scored)
-
     blocks = max(1, -(-(size or 0) // BLOCK_BYTES))
-    dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "text")
+    dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"), "doc_id", "text")
 
-    def ask(rows: pd.DataFrame) -> pd.DataFrame:
-        own: set[bytes] = set()
-        found = []
+    def own_strings(rows: pd.DataFrame) -> pd.DataFrame:
+        found = np.array([], "i8")
         for part in slices(rows["text"]):
-            found.append(np.unique(byte_strings(part)[0]))
-            for text in part:
-                own.update(text.split())
-        return pd.DataFrame({"block": rows["block"].iloc[0], "key": [*own, *string_key(np.unique(np.concatenate(found)))]})
+            found = np.union1d(found, byte_strings(part)[0])
+        return pd.DataFrame({"block": rows["block"].iloc[0], "string": found})
+
+    def own_words(rows: pd.DataFrame) -> pd.DataFrame:
+        found: set[bytes] = set()
+        for text in rows["text"]:
+            found.update(as_bytes(text).split())
+        return pd.DataFrame({"block": rows["block"].iloc[0], "word": list(found)})
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         if not len(rows):
             return pd.DataFrame({c: [] for c in ("doc_id", "n_tokens", "n_known", "words", "score")})
-        is_string = answers["key"].str[:1] == END
-        known = dict(zip(answers["key"][~is_string], answers["value"][~is_string]))
-        table = np.frombuffer(b"".join(key[1:] for key in answers["key"][is_string]), ">i8").astype("i8")
+        is_string = answers["string"].to_numpy() >= 0
+        known = dict(zip(answers["word"][~is_string], answers["value"][~is_string]))
+        table = answers["string"].to_numpy()[is_string]
         order = np.argsort(table)
         index, values = StringIndex(table[order]), answers["value"][is_string].to_numpy()[order]
         out = []
@@ -249,7 +242,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 out.append((len(counts), int((counts > 0).sum()), np.log10(counts + 1).sum(), own))
         return pd.DataFrame(out, columns=["n_tokens", "n_known", "words", "score"]).assign(doc_id=rows["doc_id"].to_numpy())
 
-    answers = dealt.groupBy("block").applyInPandas(ask, "block long, key binary").join(model, "key").select("block", "key", "value")
+    strings_of, words_of = (dealt.groupBy("block").applyInPandas(own, f"block long, {key}") for own, key in (
+        (own_strings, "string long"), (own_words, "word binary")))
+    answers = strings_of.join(string_scores(strings), "string").select(
+        "block", "string", F.lit(None).cast("binary").alias("word"), F.col("score").alias("value")).unionByName(
+        words_of.join(words, "word").select("block", F.lit(-1).cast("long").alias("string"), "word", F.col("n").cast("double").alias("value")))
     found = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         score, "doc_id long, n_tokens long, n_known long, words double, score double")
     base = F.col("words") - F.col("n_tokens") * float(np.log10(total + distinct + 1))

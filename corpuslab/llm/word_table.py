@@ -56,19 +56,20 @@ def piece_table(tokenizer_path: str) -> list[bytes]:
 class WordTable:
     """Encodes texts to little-endian unsigned 32-bit ids, each distinct unit once.
 
-    The table is emptied when it holds ``max_words`` units, which bounds its
-    memory and changes no result. New units are joined and encoded together,
+    The table is emptied before it takes more than about ``max_bytes``, which
+    changes no result. New units are joined and encoded together,
     by a faster encoder of the same merges where the vocabulary numbers its
     pieces in the order of their merges; units with a special token, or that
     could join their neighbours, are encoded alone.
     """
 
-    def __init__(self, tokenizer_path: str, max_words: int = 700_000):
+    def __init__(self, tokenizer_path: str, max_bytes: int = 60_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.max_words = max_words
+        self.max_bytes = max_bytes
+        self.size = 0
         self.ids: dict[str, bytes] = {"": b""}
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         model = json.loads(self.tokenizer.to_str())["model"]
@@ -94,12 +95,18 @@ class WordTable:
             packed = ids.tobytes()
             self.ids.update(zip(joined, (packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()))))
 
+    @staticmethod
+    def _size(units: list[str]) -> int:
+        """About what units and their ids take as entries of a dictionary."""
+        return 200 * len(units) + 2 * sum(map(len, units))
+
     def learn(self, split: list[list[str]]) -> None:
         """Puts all units of these texts into the table."""
         new = list(set(chain.from_iterable(split)).difference(self.ids))
-        if len(self.ids) + len(new) > self.max_words:
-            self.ids = {"": b""}
+        if self.size + self._size(new) > self.max_bytes:
+            self.ids, self.size = {"": b""}, 0
             new = list(set(chain.from_iterable(split)).difference(self.ids))
+        self.size += self._size(new)
         for i in range(0, len(new), 20_000):
             self._add(new[i:i + 20_000])
 
