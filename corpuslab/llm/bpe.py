@@ -28,7 +28,8 @@ def encode(text: Column, tokenizer_path: str) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = word_table(tokenizer_path)
         for texts in batches:
-            yield pd.Series([ids for part in in_slices(texts.tolist()) for ids in table.encode(part)], dtype=object)
+            for part in in_slices(texts):  # results leave the worker slice by slice
+                yield pd.Series(table.encode(part), dtype=object)
 
     return run(F.coalesce(text, F.lit("")))
 
@@ -40,7 +41,8 @@ def decode(ids: Column, tokenizer_path: str) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         piece = piece_table(tokenizer_path).__getitem__
         for packed in batches:
-            yield pd.Series([b"".join(map(piece, memoryview(x).cast("I"))).decode("utf-8", "replace") for x in packed],
-                            dtype=object)
+            for part in in_slices(packed):
+                yield pd.Series([b"".join(map(piece, memoryview(x).cast("I"))).decode("utf-8", "replace") for x in part],
+                                dtype=object)
 
     return run(F.coalesce(ids, F.lit(b"")))

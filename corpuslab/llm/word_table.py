@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -63,7 +64,7 @@ class WordTable:
     could join their neighbours, are encoded alone.
     """
 
-    def __init__(self, tokenizer_path: str, max_bytes: int = 60_000_000):
+    def __init__(self, tokenizer_path: str, max_bytes: int = 40_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.no_truncation()
@@ -120,13 +121,13 @@ class WordTable:
         return [b"".join(map(self.ids.__getitem__, units)) for units in split]
 
 
-def in_slices(texts: list[str], max_chars: int = 2_000_000):
-    """Consecutive slices of ``texts`` of about ``max_chars`` characters, to bound working memory."""
+def in_slices(texts: Iterable[str] | Iterable[bytes], max_size: int = 1_000_000) -> Iterator[list]:
+    """Consecutive slices of ``texts`` of about ``max_size`` characters or bytes, to bound working memory."""
     part, size = [], 0
     for text in texts:
         part.append(text)
         size += len(text)
-        if size >= max_chars:
+        if size >= max_size:
             yield part
             part, size = [], 0
     if part:
