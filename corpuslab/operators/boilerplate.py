@@ -87,86 +87,84 @@ def context_free_class(b: Column) -> Column:
             .otherwise(F.lit("bad")))
 
 
-def _nearest(classes: Column, i: Column, n: Column, before: bool, accept) -> Column:
-    """Class of the nearest block before/after 1-based position ``i`` passing ``accept``; edge = bad."""
-    if before:
-        hit = F.try_element_at(F.filter(F.slice(classes, 1, i - 1), accept), F.lit(-1))
-    else:
-        hit = F.try_element_at(F.filter(F.slice(classes, i + 1, F.greatest(n - i, F.lit(0))), accept),
-                               F.lit(1))
-    return F.coalesce(hit, F.lit("bad"))
+# Classes as letters, so that a page's classes are one short string.
+LETTERS = {"good": "g", "bad": "b", "short": "s", "near-good": "n"}
 
 
-def _good_follows(bs: Column, classes: Column, i: Column, n: Column) -> Column:
-    """True if a good block follows ``i`` with at most 200 characters of blocks in between."""
-    after = F.arrays_zip(F.slice(classes, i + 1, F.greatest(n - i, F.lit(0))).alias("c"),
-                         F.slice(F.transform(bs, lambda b: b["length"]), i + 1,
-                                 F.greatest(n - i, F.lit(0))).alias("l"))
-    start = F.struct(F.lit(0).alias("dist"), F.lit(False).alias("found"), F.lit(False).alias("stop"))
+def _letter(name: Column) -> Column:
+    return F.when(name == "near-good", F.lit("n")).otherwise(F.substring(name, 1, 1))
 
-    def step(acc, x):
-        reachable = ~acc["stop"] & (acc["dist"] <= MAX_HEADING_DISTANCE)
-        found = acc["found"] | (reachable & (x["c"] == "good"))
-        return F.struct((acc["dist"] + x["l"]).alias("dist"), found.alias("found"),
-                        (acc["stop"] | ~reachable | found).alias("stop"))
 
-    return F.aggregate(after, start, step)["found"]
+def _name(letter: Column) -> Column:
+    out = F.lit(None).cast("string")
+    for name, own in LETTERS.items():
+        out = F.when(letter == own, F.lit(name)).otherwise(out)
+    return out
 
 
-def _good_or_bad(c: Column) -> Column:
-    return c.isin("good", "bad")
+def settled(classes: Column, undecided: str, settle) -> Column:
+    """Replaces ``undecided`` letters between good and bad blocks, in time linear in the page.
 
+    The string is cut before each good or bad block; page edges count as bad.
+    ``settle`` gets the letters between two such blocks, and these two.
+    """
+    parts = F.regexp_extract_all(F.concat(F.lit("b"), classes), F.lit(f"[gb][{undecided}]*"), 0)
+    first = lambda part: F.substring(part, 1, 1)
+    after = F.concat(F.slice(F.transform(parts, first), 2, F.greatest(F.size(parts) - 1, F.lit(0))), F.array(F.lit("b")))
+    new = F.zip_with(parts, after, lambda part, right: F.concat(
+        first(part), settle(F.substr(part, F.lit(2)), first(part), right)))
+    return F.substr(F.array_join(new, ""), F.lit(2))
 
-def _not_short(c: Column) -> Column:
-    return c != "short"
 
+def _settle_short(between: Column, left: Column, right: Column) -> Column:
+    """Shorts are good between good blocks and bad between bad ones; else good if a near-good lies on the bad side."""
+    leading_bad = lambda letters: F.translate(F.regexp_replace(letters, r"\Gs", "b"), "s", "g")
+    return (F.when(left == right, F.replace(between, F.lit("s"), left))
+            .when(left == "b", leading_bad(between)).otherwise(F.reverse(leading_bad(F.reverse(between)))))
 
-def _short_rule(c1: Column, i: Column, n: Column) -> Column:
-    prev = _nearest(c1, i, n, True, _good_or_bad)
-    nxt = _nearest(c1, i, n, False, _good_or_bad)
-    prev_any = _nearest(c1, i, n, True, _not_short)
-    next_any = _nearest(c1, i, n, False, _not_short)
-    return (F.when((prev == "good") & (nxt == "good"), F.lit("good"))
-            .when((prev == "bad") & (nxt == "bad"), F.lit("bad"))
-            .when((prev == "bad") & (prev_any == "near-good"), F.lit("good"))
-            .when((nxt == "bad") & (next_any == "near-good"), F.lit("good"))
-            .otherwise(F.lit("bad")))
 
+def _settle_near_good(between: Column, left: Column, right: Column) -> Column:
+    """Near-goods are bad between bad blocks, else good."""
+    return F.when((left == "b") & (right == "b"), F.translate(between, "n", "b")).otherwise(F.translate(between, "n", "g"))
 
-def with_blocks(pages: DataFrame, stop_list: list[str], html_col: str = "text") -> DataFrame:
-    """Adds ``blocks``: each block with its ``cf_class`` and final ``class``.
 
-    Every stage is its own projection, so each class array is computed once
-    per page and later stages only look elements up.
+def _good_follows(i: Column) -> Column:
+    """True if a good block follows place ``i`` (from 0) with at most 200 characters of blocks in between.
+
+    Reads the letters in ``__c`` and the lengths in ``__b``. Blocks have a
+    character at least, which bounds how many are looked at.
     """
-    bs, cf, c1, c2, c3 = (F.col(c) for c in ("__b", "__cf", "__c1", "__c2", "__c3"))
-    n = F.size(bs)
-    idx = F.sequence(F.lit(1), n)
-    empty = F.array().cast("array<string>")
+    steps = F.sequence(F.lit(1), F.lit(MAX_HEADING_DISTANCE + 1))
+    start = F.struct(F.lit(0).alias("dist"), F.lit(False).alias("found"))
+    return F.aggregate(steps, start, lambda acc, k: F.struct(
+        (acc["dist"] + F.coalesce(F.get("__b", i + k)["b"]["length"], F.lit(0))).alias("dist"),
+        (acc["found"] | ((acc["dist"] <= MAX_HEADING_DISTANCE) & F.get("__c", i + k).eqNullSafe("g"))).alias("found")))["found"]
 
-    def per_block(fn):
-        return F.when(n > 0, F.transform(idx, fn)).otherwise(empty)
 
-    df = pages.withColumn("__b", blocks(F.col(html_col), stop_list))
-    df = df.withColumn("__cf", F.transform(bs, context_free_class))
+def with_blocks(pages: DataFrame, stop_list: list[str], html_col: str = "text") -> DataFrame:
+    """Adds ``blocks``: each block with its ``cf_class`` and final ``class``.
+
+    All stages are linear in the number of blocks. Columns that lambdas look
+    elements up in must be named more than once in their projection: Spark
+    merges it with the one before otherwise, and computes the whole array for
+    every element.
+    """
+    df = pages.withColumn("__b", F.transform(blocks(F.col(html_col), stop_list), lambda b: F.struct(
+        b.alias("b"), context_free_class(b).alias("cf_class"))))
+    df = df.withColumn("__c", F.transform("__b", lambda x: _letter(x["cf_class"])))
     # Short headings followed closely by a good block become near-good.
-    df = df.withColumn("__c1", per_block(lambda i: F.when(
-        F.element_at(bs, i)["heading"] & (F.element_at(cf, i) == "short") & _good_follows(bs, cf, i, n),
-        F.lit("near-good")).otherwise(F.element_at(cf, i))))
-    df = df.withColumn("__c2", per_block(lambda i: F.when(
-        F.element_at(c1, i) == "short", _short_rule(c1, i, n)).otherwise(F.element_at(c1, i))))
-    df = df.withColumn("__c3", per_block(lambda i: F.when(
-        F.element_at(c2, i) == "near-good",
-        F.when((_nearest(c2, i, n, True, _good_or_bad) == "bad")
-               & (_nearest(c2, i, n, False, _good_or_bad) == "bad"), F.lit("bad")).otherwise(F.lit("good")))
-        .otherwise(F.element_at(c2, i))))
-    final = per_block(lambda i: F.when(
-        F.element_at(bs, i)["heading"] & (F.element_at(c3, i) == "bad") & (F.element_at(cf, i) != "bad")
-        & _good_follows(bs, c3, i, n), F.lit("good")).otherwise(F.element_at(c3, i)))
-    df = df.withColumn("__c4", final)
-    out = F.zip_with(F.zip_with(bs, cf, lambda b, c: F.struct(b.alias("b"), c.alias("cf"))), F.col("__c4"),
-                     lambda bc, c: F.struct(bc["b"].alias("b"), bc["cf"].alias("cf_class"), c.alias("class")))
-    return df.withColumn("blocks", out).drop("__b", "__cf", "__c1", "__c2", "__c3", "__c4")
+    near = F.transform("__b", lambda x, i: F.when(
+        x["b"]["heading"] & (F.get("__c", i) == "s") & _good_follows(i), F.lit("n")).otherwise(F.get("__c", i)))
+    df = df.withColumn("__s", F.array_join(near, ""))
+    df = df.withColumn("__s", settled(F.col("__s"), "sn", _settle_short))
+    df = df.withColumn("__s", settled(F.col("__s"), "n", _settle_near_good))
+    df = df.withColumn("__c", F.filter(F.split("__s", ""), lambda c: c != ""))
+    # Headings that only their neighbours made bad are good if a good block follows closely.
+    final = F.transform("__b", lambda x, i: F.when(
+        x["b"]["heading"] & (F.get("__c", i) == "b") & (x["cf_class"] != "bad") & _good_follows(i), F.lit("g")).otherwise(
+        F.get("__c", i)))
+    out = F.zip_with("__b", final, lambda x, c: F.struct(x["b"].alias("b"), x["cf_class"].alias("cf_class"), _name(c).alias("class")))
+    return df.withColumn("blocks", out).drop("__b", "__c", "__s")
 
 
 def main_text(classified: Column) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 from pyspark.sql import functions as F
 
 from corpuslab.operators import boilerplate as bp
@@ -58,3 +61,37 @@ def test_jobs_agree(spark, sf01):
     rows = pages.classify_paragraphs(spark, sf01).filter("final_class = 'good'").orderBy("page_key", "block").collect()
     assert clean and rows
     assert all(r.is_boilerplate is False for r in rows)
+
+
+def _plain_classes(letters):
+    """Short and near-good blocks decided by looking at all others, page edges being bad."""
+    def nearest(found, i, step, wanted):
+        i += step
+        while 0 <= i < len(found) and found[i] not in wanted:
+            i += step
+        return found[i] if 0 <= i < len(found) else "b"
+
+    settled = list(letters)
+    for i, c in enumerate(letters):
+        if c == "s":
+            left, right = nearest(letters, i, -1, "gb"), nearest(letters, i, 1, "gb")
+            bad_side = nearest(letters, i, -1 if left == "b" else 1, "gbn")
+            settled[i] = left if left == right else "g" if bad_side == "n" else "b"
+    return "".join(c if c != "n" else "b" if nearest(settled, i, -1, "gb") == nearest(settled, i, 1, "gb") == "b" else "g"
+                   for i, c in enumerate(settled))
+
+
+def test_neighbours_decide_short_and_near_good_blocks(spark):
+    rng = random.Random(4)
+    pages_ = ["".join(rng.choice("gbssnn") for _ in range(rng.randrange(12))) for _ in range(2000)]
+    df = spark.createDataFrame([(p,) for p in pages_], "s string").select("s", bp.settled(F.col("s"), "sn", bp._settle_short).alias("t"))
+    for row in df.select("s", bp.settled(F.col("t"), "n", bp._settle_near_good).alias("t")).collect():
+        assert row["t"] == _plain_classes(row["s"]), row["s"]
+
+
+def test_pages_of_many_blocks_take_linear_time(spark):
+    html = "".join(f"<h2>Council Vote</h2><p>{LOW}</p>" for _ in range(10_000)) + f"<p>{GOOD}</p>"
+    began = time.monotonic()
+    blocks, main = _classes(spark, html)
+    assert len(blocks) == 20_001 and main.endswith(GOOD)
+    assert time.monotonic() - began < 60
