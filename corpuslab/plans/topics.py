@@ -134,8 +134,8 @@ def topic_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_top_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowercased titles of the ten highest-|score| articles of each chosen topic."""
     weights, _, model = fitted(spark, data_dir)
-    scores = lsa.project(weights, model)
-    return ts.top_documents(scores, _articles(spark, data_dir), _chosen_k(model), TOP_DOCS_N)
+    k = _chosen_k(model)
+    return ts.top_documents(lsa.project(weights, model.leading(k)), _articles(spark, data_dir), k, TOP_DOCS_N)
 
 
 def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = ts.top_terms(model, TOP_TERMS_N, k).select(
         F.lit("term").alias("section"), "topic", "rank", F.col("term").alias("label"),
         F.col("loading").alias("value"))
-    docs = ts.top_documents(lsa.project(weights, model), _articles(spark, data_dir), k, TOP_DOCS_N).select(
+    docs = ts.top_documents(lsa.project(weights, model.leading(k)), _articles(spark, data_dir), k, TOP_DOCS_N).select(
         F.lit("document").alias("section"), "topic", "rank", F.col("title").alias("label"),
         F.lit(None).cast("double").alias("value"), "doc_id")
     return energy.unionByName(chosen).unionByName(coh).unionByName(terms).unionByName(docs, allowMissingColumns=True)

@@ -125,3 +125,17 @@ def test_sense_with_most_shared_words_wins(spark):
     assert sorted((r.sent_idx, r.token, r.sense_id) for r in chosen.collect()) == [
         (0, "Bank", "bank.n.02"), (0, "river", None), (1, "Bank", "bank.n.02")]
     assert "hashpartitioning(doc_id" not in chosen._jdf.queryExecution().executedPlan().toString()
+
+
+def test_word_classes_are_counted_as_written(spark, tmp_path):
+    tables = {
+        "articles": ([(1, "big", "u", "t", "Rivers flow fast. Rivers flow. The new river"), (2, "big", "u", "t", None)],
+                     "doc_id long, collection string, original_url string, title string, text string"),
+        "pos_lexicon": ([("rivers", "NNS", 2), ("river", "NN", 2), ("flow", "VBP", 3), ("flow", "NN", 1), ("fast", "RB", 1), ("new", "JJ", 1),
+                         ("the", "DT", 1)], "word string, tag string, freq long"),
+        "stop_terms": ([("new", "english")], "term string, list_name string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = language.pos_word_counts(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [("adverbs", "fast", 1), ("nouns", "Rivers", 2), ("nouns", "river", 1), ("verbs", "flow", 2)]
