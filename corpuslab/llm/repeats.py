@@ -10,9 +10,9 @@ lead to the few suffixes that matter, and lose none:
    repeat in full; one of them stands for all.
 3. What remains are different runs with a common key, at the edges of repeated
    passages. Their suffixes are sorted by their first ``length`` bytes, then by
-   position. In a stretch of suffixes that agree on these bytes, the previous
-   smaller position is the row before, and the next one the row after: they
-   give each suffix's longest earlier (or other) match, cut off at ``length``.
+   position. The nearest smaller positions before and after a suffix in this
+   order give its longest match with an earlier one: the longest-previous-factor
+   array, cut off at ``length``. Suffixes that reach ``length`` are repeats.
 """
 
 from __future__ import annotations
@@ -112,6 +112,30 @@ def _find_runs(length: int):
     return gather
 
 
+def _shared_with_smaller(positions: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """What each suffix has in common with the nearest one before it, in suffix order, that has a smaller position."""
+    place = np.r_[np.iinfo("i8").min, positions]  # ahead of all others: a row that ends every search
+    near = np.maximum(np.arange(len(place)) - 1, 0)
+    shared = np.r_[0, common]
+    looking = np.flatnonzero(place[near] > place)
+    while len(looking):  # all between a row and its ``near`` one are larger, so the search goes on from that one's
+        at = near[looking]
+        shared[looking] = np.minimum(shared[looking], shared[at])
+        near[looking] = near[at]
+        looking = looking[place[near[looking]] > place[looking]]
+    return shared[1:]
+
+
+def longest_previous(positions: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The longest match of each suffix with one of smaller position.
+
+    ``positions`` are in suffix order; ``common`` is the length of the prefix
+    that each suffix shares with the one before it (0 for the first).
+    """
+    after = _shared_with_smaller(positions[::-1], np.r_[0, common[:0:-1]])[::-1]
+    return np.maximum(_shared_with_smaller(positions, common), after)
+
+
 def repeated_windows(runs: pd.DataFrame, length: int, keep_first: bool) -> pd.DataFrame:
     """Byte spans of ``runs`` (``doc_id``, ``first``, ``size``, ``data``) whose windows repeat among them."""
     runs = runs.sort_values(["doc_id", "first"])
@@ -122,14 +146,17 @@ def repeated_windows(runs: pd.DataFrame, length: int, keep_first: bool) -> pd.Da
     inner = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
     suffixes = np.lib.stride_tricks.sliding_window_view(text, length)[start[owner] + inner]
     order = np.argsort(suffixes.view(f"S{length}").ravel(), kind="stable")  # ties stay in order of position
-    same = np.array([], bool)
-    for at in range(0, len(order) - 1, 20_000):  # common prefix with the row before: the whole window or less
+    common = [[0]]
+    for at in range(0, len(order) - 1, 20_000):
         part = suffixes[order[at:at + 20_001]]
-        same = np.r_[same, (part[1:] == part[:-1]).all(1)]
-    matched = np.zeros(len(order), bool)
-    matched[order[1:][same]] = True  # the row before is an earlier match
+        differ = part[1:] != part[:-1]
+        common.append(np.where(differ.any(1), differ.argmax(1), length))
+    common = np.concatenate(common)
+    longest = longest_previous(order, common)
     if not keep_first:
-        matched[order[:-1][same]] = True  # the row after is a later match
+        longest = np.maximum(longest, longest_previous(-order, common))  # the same for later positions
+    matched = np.zeros(len(order), bool)
+    matched[order[longest >= length]] = True
     hit, at = owner[matched], inner[matched]
     low, high = np.full(len(runs), length), np.full(len(runs), -1)
     np.minimum.at(low, hit, at)
