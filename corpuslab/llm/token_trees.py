@@ -1,5 +1,8 @@
 """Token counts that follow edits without encoding whole documents again.
 
+Trees can be kept in a table between edits, so that a document is encoded as a
+whole only once.
+
 A document is cut into leaves of whole pre-tokens (see ``word_table``). A
 binary tree stored as an array keeps the token sum and the character sum of
 every subtree: node 1 is the root, node ``i`` has children ``2i`` and
@@ -9,10 +12,10 @@ side of it, and updates the sums on the paths to the root.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.llm.word_table import WordTable, split_units, word_table
@@ -35,6 +38,13 @@ class TokenTree:
         for node in range(self.width - 1, 0, -1):
             self._add_up(node)
 
+    @classmethod
+    def restored(cls, table: WordTable, leaves: list[str], tokens: list[int], chars: list[int]) -> TokenTree:
+        """The tree that had these ``leaves`` and sums."""
+        tree = cls("", table)
+        tree.leaves, tree.tokens, tree.chars, tree.width = list(leaves), list(tokens), list(chars), len(tokens) // 2
+        return tree
+
     def _fill(self, first: int, n: int, units: list[str]) -> None:
         """Deals ``units`` evenly to ``n`` leaves from ``first`` on, and counts their tokens.
 
@@ -82,7 +92,21 @@ class TokenTree:
         return len(new)
 
 
-def count_after_edits(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+COUNTS = "n_tokens_before long, n_tokens long, n_chars long, n_chars_encoded long"
+TREE = "leaves array<string>, tokens array<int>, chars array<int>"
+EDITS = "array<struct<start:int,end:int,replacement:string>>"
+
+
+def apply_edits(tree: TokenTree, edits: list[dict]) -> int:
+    """Applies ``edits`` from the last position to the first; returns how many characters were encoded."""
+    encoded, limit = 0, tree.chars[1]
+    for start, i in sorted(((e["start"] or 0, i) for i, e in enumerate(edits)), reverse=True):
+        encoded += tree.edit(start, min(edits[i]["end"] or 0, limit), edits[i]["replacement"] or "")
+        limit = min(limit, start)
+    return encoded
+
+
+def count_after_edits(docs: DataFrame, tokenizer_path: str, keep_trees: bool = False) -> DataFrame:
     """Token counts of every document before and after its edits.
 
     ``docs`` has ``doc_id``, ``text`` and ``edits``, an array of (``start``,
@@ -94,26 +118,52 @@ def count_after_edits(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_tokens_before``,
     ``n_tokens``, ``n_chars`` (after the edits) and ``n_chars_encoded`` (what
-    the edits made it encode again).
+    the edits made it encode again). With ``keep_trees``, ``tree`` follows: give
+    it to ``count_after_more_edits`` with the next edits.
     """
 
-    @F.pandas_udf("n_tokens_before long, n_tokens long, n_chars long, n_chars_encoded long")
+    @F.pandas_udf(f"{COUNTS}, {TREE}" if keep_trees else COUNTS)
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         table = word_table(tokenizer_path)
         for texts, edits in batches:
-            rows = []
-            for text, own in zip(texts, edits):
-                tree = TokenTree(text, table)
-                before, encoded, limit = tree.tokens[1], 0, len(text)
-                order = sorted(((e["start"] or 0, i) for i, e in enumerate(own)), reverse=True)
-                for start, i in order:
-                    end = min(own[i]["end"] or 0, limit)
-                    encoded += tree.edit(start, end, own[i]["replacement"] or "")
-                    limit = min(limit, start)
-                rows.append((before, tree.tokens[1], tree.chars[1], encoded))
-            yield pd.DataFrame(rows, columns=["n_tokens_before", "n_tokens", "n_chars", "n_chars_encoded"])
-
-    none = F.array().cast("array<struct<start:int,end:int,replacement:string>>")
-    edits = F.coalesce(F.col("edits").cast("array<struct<start:int,end:int,replacement:string>>"), none)
-    counted = docs.select("doc_id", run(F.coalesce("text", F.lit("")), edits).alias("counted"))
-    return counted.select("doc_id", "counted.*")
+            yield _counted((TokenTree(text, table) for text in texts), edits, keep_trees)
+
+    return _with_counts(docs, run(F.coalesce("text", F.lit("")), _edits()), keep_trees)
+
+
+def count_after_more_edits(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The same, with ``tree`` again, for documents whose trees were kept: only what the edits touch is encoded.
+
+    ``docs`` has ``doc_id``, ``tree`` and ``edits``, in characters of the text
+    that the tree stands for. A null tree is that of an empty text.
+    """
+
+    @F.pandas_udf(f"{COUNTS}, {TREE}")
+    def run(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        table = word_table(tokenizer_path)
+        for leaves, tokens, chars, edits in batches:
+            trees = (TokenTree("", table) if own[0] is None else TokenTree.restored(table, *own) for own in zip(leaves, tokens, chars))
+            yield _counted(trees, edits, True)
+
+    return _with_counts(docs, run("tree.leaves", "tree.tokens", "tree.chars", _edits()), True)
+
+
+def _edits() -> Column:
+    return F.coalesce(F.col("edits").cast(EDITS), F.array().cast(EDITS))
+
+
+def _counted(trees: Iterable[TokenTree], edits: pd.Series, keep_trees: bool) -> pd.DataFrame:
+    rows = []
+    for tree, own in zip(trees, edits):
+        before = tree.tokens[1]
+        encoded = apply_edits(tree, own)
+        rows.append((before, tree.tokens[1], tree.chars[1], encoded, *((tree.leaves, tree.tokens, tree.chars) if keep_trees else ())))
+    names = ["n_tokens_before", "n_tokens", "n_chars", "n_chars_encoded", "leaves", "tokens", "chars"]
+    return pd.DataFrame(rows, columns=names if keep_trees else names[:4])
+
+
+def _with_counts(docs: DataFrame, counted: Column, keep_trees: bool) -> DataFrame:
+    found = docs.select("doc_id", counted.alias("counted"))
+    counts = [f"counted.{name}" for name in ("n_tokens_before", "n_tokens", "n_chars", "n_chars_encoded")]
+    tree = F.struct("counted.leaves", "counted.tokens", "counted.chars").alias("tree")
+    return found.select("doc_id", *counts, *([tree] if keep_trees else []))

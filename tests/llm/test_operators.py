@@ -78,6 +78,40 @@ def test_a_text_full_of_edits_keeps_small_leaves(tokenizer):
     assert encoded < 4000 * 40 * token_trees.LEAF_UNITS
 
 
+def edited(text: str | None, edits: list[tuple] | None) -> str:
+    """Edits from the last position to the first, each cut off where a later one starts."""
+    text, limit = text or "", len(text or "")
+    for start, end, new in reversed(sorted(edits or [], key=lambda e: e[0])):
+        start, end = min(start, len(text)), min(end, limit)
+        text, limit = text[:start] + (new or "") + text[max(start, end):], min(limit, start)
+    return text
+
+
+def test_counts_after_two_rounds_of_edits(spark, tokenizer):
+    def size(text):
+        return len(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    # Made up for this test: overlapping edits, two at one place, a null replacement, positions past the end.
+    first = [(3, 9, "[masked]"), (7, 12, None), (40, 40, " new"), (40, 44, "é"), (5000, 6000, " end")]
+    second = [(0, 2, ""), (30, 35, " 12 ")]
+    rows = [(i, text, edits, "x") for i, (text, edits) in enumerate([(None, first), ("", None), (BASE, first), (BASE, []), ("ab", first)])]
+    edits_type = "array<struct<start:int,end:int,replacement:string>>"
+    docs = spark.createDataFrame(rows, f"doc_id int, text string, edits {edits_type}, tree string")
+    kept = token_trees.count_after_edits(docs, tokenizer_file(), keep_trees=True)
+    more = kept.withColumn("edits", F.array(*[
+        F.struct(F.lit(s).alias("start"), F.lit(e).alias("end"), F.lit(new).alias("replacement")) for s, e, new in second]))
+    again = {r["doc_id"]: r for r in token_trees.count_after_more_edits(more, tokenizer_file()).collect()}
+    plain = {r["doc_id"]: r for r in token_trees.count_after_edits(docs, tokenizer_file()).collect()}
+    for i, text, edits, _ in rows:
+        once = edited(text, edits)
+        twice = edited(once, second)
+        assert plain[i][1:4] == (size(text or ""), size(once), len(once))
+        assert again[i][1:4] == (size(once), size(twice), len(twice))
+        assert "".join(again[i]["tree"]["leaves"]) == twice
+    assert again[2]["n_chars_encoded"] < len(BASE) / 2
+    assert token_trees.count_after_edits(docs.filter("false"), tokenizer_file()).count() == 0
+
+
 def test_packing_fills_sequences_and_loses_no_token(docs, empty, tokenizer):
     pieces = packing.pack_documents(docs, tokenizer_file(), capacity=64).collect()
     sequences, texts = defaultdict(list), defaultdict(dict)
@@ -95,18 +129,46 @@ def test_packing_fills_sequences_and_loses_no_token(docs, empty, tokenizer):
     assert packing.pack_documents(empty, tokenizer_file()).count() == 0
 
 
-def test_exact_copies_keep_the_largest_id(docs, empty):
+def weak(chunk):
+    """One byte that many chunks share."""
+    return F.substring(F.unhex(F.sha2(chunk, 256)), 1, 1)
+
+
+@pytest.mark.parametrize("digest", [exact_copies.sha256, weak])
+def test_exact_copies_keep_the_largest_id(docs, empty, digest):
     groups = defaultdict(list)
     lower = [bytes((t or "").encode()).lower() for t in TEXTS]
     for i, text in enumerate(lower):
         groups[text].append(i)
-    for row in exact_copies.find_exact_copies(docs).collect():
+    for row in exact_copies.find_exact_copies(docs, digest).collect():
         own = groups[lower[row["doc_id"]]]
         assert (row["keep_id"], row["group_size"], row["kept"]) == (max(own), len(own), row["doc_id"] == max(own))
         assert row["text_sha256"] == hashlib.sha256(lower[row["doc_id"]]).hexdigest()
     assert exact_copies.find_exact_copies(empty).count() == 0
 
 
+def test_chunks_join_to_the_text(spark):
+    texts = [None, "", "\n\n", "a\nb", "é😀" * 5000 + "\n" + "x" * 4096 + "\r\n", BASE]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = rows.select("text", exact_copies.chunks(F.col("text")).alias("chunks")).collect()
+    assert all("".join(r["chunks"] or []) == (r["text"] or "") and all(len(c) <= 4097 for c in r["chunks"] or []) for r in found)
+    found = exact_copies.shared_digests(rows.union(rows), weak)
+    assert exact_copies.shared_digests(rows.union(rows)) == [] and len(found) < 7
+
+
+def test_longest_previous_factors_equal_brute_force():
+    for size in (1, 2, 3, 40, 90):
+        text = "".join(RNG.choice(list("ab"), size))
+        order = sorted(range(size), key=lambda i: text[i:])
+
+        def shared(i, j):
+            return len(os.path.commonprefix([text[i:], text[j:]]))
+
+        common = np.array([0, *(shared(i, j) for i, j in zip(order, order[1:]))])
+        got = repeats.longest_previous(np.array(order), common)
+        assert got.tolist() == [max((shared(i, j) for j in range(i)), default=0) for i in order]
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeats_equal_brute_force(docs, empty, keep_first):
     data = [(t or "").encode() for t in TEXTS]
