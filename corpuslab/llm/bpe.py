@@ -1,9 +1,10 @@
-"""Byte-pair encoding and decoding of text columns.
+"""Byte-pair encoding and decoding of document tables.
 
-Encoding splits texts into words, encodes each distinct word once per worker
-and joins the ids back by position (``word_table``). Decoding looks every id up
-in the table of vocabulary pieces and joins the pieces. Neither moves text
-between executors.
+Encoding goes through a table of the corpus's distinct words: texts are dealt
+into blocks, every block asks for the ids of its own words, each distinct word
+is encoded once, and the ids are joined back by position. No task holds more
+words than one block has. Decoding looks every id up in the table of vocabulary
+pieces, whose size is that of the vocabulary, and joins the pieces.
 """
 
 from __future__ import annotations
@@ -11,27 +12,56 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
-from corpuslab.llm.word_table import in_slices, piece_table, word_table
+from corpuslab.llm.word_table import in_slices, piece_table, split_units, word_table
 
+BLOCK_BYTES = 8_000_000
 
-def encode(text: Column, tokenizer_path: str) -> Column:
-    """Token ids of ``text`` as little-endian unsigned 32-bit integers in one binary value.
 
-    Ids equal ``Tokenizer.encode(text, add_special_tokens=False)`` without
-    truncation or padding. Null counts as the empty text, which has no ids.
+def block_words(block: pa.Table) -> pa.Table:
+    """The distinct words of one block of texts."""
+    words: set[str] = set()
+    for text in block["text"]:
+        words.update(split_units(text.as_py()))
+    return pa.table({"block": pa.array([block["block"][0].as_py()] * len(words), pa.int64()), "word": pa.array(words, pa.string())})
+
+
+def texts_from_words(block: pa.Table, words: pa.Table) -> pa.Table:
+    """The ids of a block's texts, from those of its words."""
+    ids = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
+    joined = [b"".join(map(ids.__getitem__, split_units(text.as_py()))) for text in block["text"]]
+    return pa.table({"doc_id": block["doc_id"], "ids": pa.array(joined, pa.binary())})
+
+
+def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Token ids of every text: ``doc_id`` and ``ids``, little-endian unsigned 32-bit integers in one binary value.
+
+    ``docs`` has ``doc_id``, of any type, null or repeated where it may be, and
+    ``text``; other columns are ignored. Ids equal
+    ``Tokenizer.encode(text, add_special_tokens=False)`` without truncation or
+    padding. Null counts as the empty text, which has no ids.
     """
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BLOCK_BYTES)))
 
-    @F.pandas_udf("binary")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(tokenizer_path)
-        for texts in batches:
-            for part in in_slices(texts):  # results leave the worker slice by slice
-                yield pd.Series(table.encode(part), dtype=object)
+        for batch in batches:
+            for part in in_slices(batch["word"].to_pylist()):
+                table.learn([part])
+                yield pa.RecordBatch.from_arrays([pa.array(part, pa.string()), pa.array(map(table.ids.__getitem__, part), pa.binary())],
+                                                 ["word", "ids"])
 
-    return run(F.coalesce(text, F.lit("")))
+    asked = dealt.groupBy("block").applyInArrow(block_words, "block long, word string")
+    encoded = asked.select("word").distinct().mapInArrow(encode_words, "word string, ids binary")
+    answers = asked.join(encoded, "word").select("block", "word", "ids")
+    schema = StructType([docs.schema["doc_id"]]).add("ids", BinaryType())
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(texts_from_words, schema)
 
 
 def decode(ids: Column, tokenizer_path: str) -> Column:

@@ -62,8 +62,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts, and digests of the ids and of the decoded text, for every document."""
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
-    encoded = docs.select("doc_id", bpe.encode(F.col("text"), tokenizer_file()).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decode(F.col("ids"), tokenizer_file()))
+    decoded = bpe.encode(docs, tokenizer_file()).withColumn("decoded", bpe.decode(F.col("ids"), tokenizer_file()))
     return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -47,11 +47,20 @@ def tokenizer():
     return Tokenizer.from_file(tokenizer_file())
 
 
-def test_encoding_equals_the_tokenizer_and_decodes_to_the_text(docs, tokenizer):
-    ids = bpe.encode(F.col("text"), tokenizer_file())
-    for row in docs.select("text", ids.alias("ids"), bpe.decode(ids, tokenizer_file()).alias("back")).collect():
-        assert np.frombuffer(row["ids"], "<u4").tolist() == tokenizer.encode(row["text"] or "", add_special_tokens=False).ids
-        assert row["back"] == (row["text"] or "")
+def test_encoding_equals_the_tokenizer_and_decodes_to_the_text(docs, empty, tokenizer, monkeypatch):
+    monkeypatch.setattr(bpe, "BLOCK_BYTES", 10_000)  # several blocks
+    more = [(None, "one two"), (None, "one two"), (2**60 + 1, "three\u00a0 four\x1c five"), (2**60 + 1, "x" * 30_000), (7, BASE)]
+    rows = docs.select("doc_id", "text", F.lit(0).alias("block"), F.lit("").alias("word")).union(
+        docs.sparkSession.createDataFrame([(*row, 0, "") for row in more], "doc_id long, text string, block int, word string"))
+    found = bpe.encode(rows, tokenizer_file())
+    back = found.select("doc_id", "ids", bpe.decode(F.col("ids"), tokenizer_file())).collect()
+
+    def expected(text):
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    want = Counter((i, expected(text or ""), text or "") for i, text in [*enumerate(TEXTS), *more])
+    assert Counter((i, bytes(ids), text) for i, ids, text in back) == want
+    assert bpe.encode(empty, tokenizer_file()).isEmpty()
 
 
 def test_token_tree_follows_edits(tokenizer):
