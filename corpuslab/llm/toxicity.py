@@ -3,8 +3,8 @@
 A text's terms are its distinct words and their first four and five letters,
 so that inflected forms share weights. Each term has a weight and a vector;
 the product of two terms' vectors is the weight of their meeting in one text.
-Every term takes part, since two words may be harmless apart and toxic
-together; those whose own labels tell little learn more slowly, which keeps
+Every term of at least ``MIN_TEXTS`` texts takes part, since two words may be
+harmless apart and toxic together; those whose own labels tell little learn more slowly, which keeps
 chance out. Training runs in rounds: every part of the sample improves a copy
 of the model, and the copies are averaged.
 """
@@ -27,6 +27,7 @@ from corpuslab.session import cut_lineage
 
 MAX_LABELS = 20_000
 BUCKETS = 1 << 18
+MIN_TEXTS = 5
 PARTS = 8
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -51,7 +52,7 @@ class WordBuckets(dict):
 
 @dataclass
 class FactorModel:
-    """``table`` holds a row per bucket: its weight, then its vector."""
+    """``table`` holds a row per term: its weight, then its vector."""
 
     table: np.ndarray
     bias: float
@@ -93,8 +94,11 @@ class FactorModel:
         return run(F.coalesce(text, F.lit("")))
 
 
-def evidence(sample: DataFrame, n: int, positive: float, enough: float = 30.0) -> np.ndarray:
-    """For each bucket, how far its texts' labels differ from the others': a chi-squared value, as a share of ``enough``."""
+def evidence(sample: DataFrame, n: int, positive: float, enough: float = 30.0) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of at least ``MIN_TEXTS`` texts, and how far these texts' labels differ from the others'.
+
+    The difference is a chi-squared value, as a share of ``enough``.
+    """
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros((2, BUCKETS), "i4")
@@ -105,10 +109,12 @@ def evidence(sample: DataFrame, n: int, positive: float, enough: float = 30.0) -
 
     parts = sample.mapInPandas(add_up, "seen binary").collect()  # PARTS tables of fixed size
     texts, hits = sum(np.frombuffer(part["seen"], "i4") for part in parts).reshape(2, BUCKETS)
+    known = np.flatnonzero(texts >= MIN_TEXTS)
+    texts, hits = texts[known], hits[known]
     share = positive / n
     expected = texts * share
     spread = expected * (1 - share) * (1 - texts / (n + 1)) + 1  # one more, so that rare terms count for less
-    return np.minimum(1, (hits - expected) ** 2 / spread / enough)
+    return known, np.minimum(1, (hits - expected) ** 2 / spread / enough)
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, factors: int = 4, rounds: int = 12,
@@ -130,9 +136,18 @@ def fit(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, factor
     n, positive = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if positive in (0, n):
         return FactorModel(np.zeros((BUCKETS, factors + 1), "f4"), 5.0 if positive else -5.0)
-    told = evidence(sample, n, positive)
+    known, told = evidence(sample, n, positive)
+    row_of = np.full(BUCKETS, -1, "i4")
+    row_of[known] = np.arange(len(known))
+
+    def to_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [row_of[terms] for terms in batch["terms"]]
+            yield pd.DataFrame({"terms": [own[own >= 0] for own in rows], "label": batch["label"]})
+
+    sample = cut_lineage(sample.mapInPandas(to_rows, "terms array<int>, label double"))  # what every round moves stays small
     rates = (rate * told ** 0.75).astype("f4")
-    table = (np.random.default_rng(seed).normal(0, 0.1, (BUCKETS, factors + 1)) * np.sqrt(told)[:, None]).astype("f4")
+    table = (np.random.default_rng(seed).normal(0, 0.1, (len(known), factors + 1)) * np.sqrt(told)[:, None]).astype("f4")
     table[:, 0] = 0
     model = FactorModel(table, float(np.log(positive / (n - positive))))
     for i in range(rounds):
@@ -145,4 +160,6 @@ def fit(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, factor
         parts = sample.mapInPandas(improve, "n long, bias double, table binary").collect()  # PARTS models
         model = FactorModel(sum(np.float32(p["n"] / n) * np.frombuffer(p["table"], "f4") for p in parts).reshape(table.shape),
                             sum(p["n"] * p["bias"] for p in parts) / n)
-    return model
+    whole = np.zeros((BUCKETS, factors + 1), "f4")
+    whole[known] = model.table
+    return FactorModel(whole, model.bias)
