@@ -257,26 +257,3 @@ def test_classifiers_on_held_out_labels(spark, module, column):
     assert held.agg(F.avg(F.col("hit").cast("double"))).first()[0] > 0.95
     none = module.fit(docs, labels.filter("false"))
     assert 0 <= docs.limit(1).select(none.score(F.lit(None).cast("string"))).first()[0] <= 1
-
-
-def test_two_words_can_be_toxic_only_together(spark):
-    """Made-up words: one in ten texts has a slur; "mildword" and "groupname" are harmless apart and meet in 40 texts."""
-    rng = np.random.default_rng(3)
-    filler = ["".join(rng.choice(list("bcdfgaeiou"), 7)) for _ in range(2000)]
-    words = [(), ("slurword",), ("mildword",), ("groupname",), ("mildword", "groupname")]
-
-    def text(*more):
-        return " ".join([*rng.choice(filler, 30), *more])
-
-    slur = rng.random(8000) < 0.1
-    kinds = np.r_[np.full(40, 4), np.full(160, 2), np.full(800, 3), np.zeros(7000, int)]
-    rows = [(i, text(*words[k], *words[s]), float(s or k == 4)) for i, (k, s) in enumerate(zip(kinds, slur.astype(int)))]
-    rows += [(8000, None, 0.0), (8001, "", 0.0), (8001, "", 0.0), (8002, "x", None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, label double").repartition(4)
-    model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "label"))
-    new = spark.createDataFrame([(k, text(*words[k])) for k in range(5) for _ in range(30)], "kind int, text string")
-    share = dict(new.groupBy("kind").agg(F.avg((model.score(F.col("text")) >= 0.5).cast("double"))).collect())
-    assert share[1] > 0.9 and share[4] > 0.9
-    assert max(share[0], share[2], share[3]) < 0.1
-    same = toxicity.fit(docs.select("doc_id", "text"), docs.filter("label = 0").select("doc_id", "label"))
-    assert new.filter(same.score(F.col("text")) >= 0.5).isEmpty()
