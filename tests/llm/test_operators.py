@@ -54,6 +54,16 @@ def test_encoding_equals_the_tokenizer_and_decodes_to_the_text(docs, tokenizer):
         assert row["back"] == (row["text"] or "")
 
 
+def test_encoding_of_unusual_white_space_and_long_words(spark, tokenizer):
+    texts = ["three\u00a0 four\x1c five", "a\u2003 b", " \t x  \n y ", "x" * 30_000, "\u00e9\u0301 \U0001f600 \U0001f600", BASE, BASE]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    ids = bpe.encode(F.col("text"), tokenizer_file())
+    found = rows.select("text", ids.alias("ids"), bpe.decode(ids, tokenizer_file()).alias("back")).collect()
+    assert Counter(row["back"] for row in found) == Counter(texts)
+    for row in found:
+        assert np.frombuffer(row["ids"], "<u4").tolist() == tokenizer.encode(row["text"], add_special_tokens=False).ids
+
+
 def test_token_tree_follows_edits(tokenizer):
     table = WordTable(tokenizer_file())
     for _ in range(60):
