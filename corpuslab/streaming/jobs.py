@@ -30,6 +30,18 @@ PAGES_SCHEMA = T.StructType([
     T.StructField("original_url", T.StringType()), T.StructField("title", T.StringType()),
     T.StructField("text", T.StringType()),
 ])
+CAPTURES_SCHEMA = T.StructType(PAGES_SCHEMA.fields[:5])
+BATCH_BYTES = 1 << 30
+
+
+def _arriving(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+    """New files under ``source`` as a stream, in batches of about ``BATCH_BYTES`` or of so many files.
+
+    Every batch has costs of its own (tasks for each part of the state, copies of the state), so their number
+    should follow the volume of the input and not how many files it came in.
+    """
+    size = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*size).parquet(stream_path(spark, source))
 
 
 def _run(stream_writer, checkpoint: str) -> None:
@@ -66,34 +78,35 @@ def stream_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_pages_stream(spark: SparkSession, source: str, records: DataFrame, checkpoint: str,
-                         out: str, quarantine: str, files_per_batch: int = 1) -> VersionedTable:
+                         out: str, quarantine: str, files_per_batch: int | None = None) -> VersionedTable:
     """Maintains one page record per SURT key over index-line files arriving under ``source``.
 
     The state keeps the earliest valid HTML capture per key (ties: file name,
     offset), so a late line with an earlier time replaces the earlier choice.
-    Each batch joins the changed keys to the static archive records and
-    upserts them; unparseable lines stream to ``quarantine``.
+    Batches note the choices that changed. Once all lines are read, these are
+    joined to the static archive records and upserted, so a run reads the
+    records once, however many batches it has; what a stopped run left over is
+    made up for by the next. Unparseable lines stream to ``quarantine``.
     """
-    lines = (spark.readStream.schema(CAPTURE_INDEX).option("maxFilesPerTrigger", files_per_batch)
-             .parquet(stream_path(spark, source)))
+    lines = _arriving(spark, source, CAPTURE_INDEX, files_per_batch)
     classified = classify_lines(lines)
     captures = typed_captures(classified).filter(
         (F.col("mime") == "text/html") & (F.col("status_text") == "200"))
     best = captures.groupBy("surt_url").agg(
         F.min(F.struct("ts", "filename", "offset", "original_url")).alias("c"))
-    recs = records.select("filename", "offset", "body")
+    choices = VersionedTable(spark, f"{checkpoint}/choices", ["surt_url"], CAPTURES_SCHEMA)
     table = VersionedTable(spark, out, ["surt_url"], PAGES_SCHEMA)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        chosen = batch.select("surt_url", "c.ts", "c.filename", "c.offset", "c.original_url")
-        pages = chosen.join(recs, ["filename", "offset"], "left").select(
-            "surt_url", "ts", "filename", "offset", "original_url",
-            page_title("body").alias("title"), F.coalesce("body", F.lit("")).alias("text"))
-        table.upsert(pages, batch_id)
-
     _run(rejected_lines(classified).writeStream.format("parquet").option("path", quarantine),
          f"{checkpoint}/quarantine")
-    _run(best.writeStream.outputMode("update").foreachBatch(apply), f"{checkpoint}/pages")
+    _run(best.select("surt_url", "c.*").writeStream.outputMode("update")
+         .foreachBatch(lambda df, batch_id: choices.upsert(df, batch_id)), f"{checkpoint}/pages")
+    done, last = (max(t.versions(), default=-1) for t in (table, choices))
+    if last > done:
+        recs = records.select("filename", "offset", "body")
+        table.upsert(choices.read(after=done).join(recs, ["filename", "offset"], "left").select(
+            "surt_url", "ts", "filename", "offset", "original_url",
+            page_title("body").alias("title"), F.coalesce("body", F.lit("")).alias("text")), last)
     return table
 
 

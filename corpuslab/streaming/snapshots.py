@@ -47,11 +47,11 @@ class VersionedTable:
         names = [st.getPath() for st in fs.listStatus(p) if st.getPath().getName().startswith(f"{kind}=")]
         return sorted(int(path.getName().split("=")[1]) for path in names if fs.exists(path.suffix("/_SUCCESS")))
 
-    def read(self) -> DataFrame:
-        """The newest row of every key; empty if there is none."""
-        copy = max(self.versions("full"), default=None)
+    def read(self, after: int | None = None) -> DataFrame:
+        """The newest row of every key, or of those that changed ``after`` a batch; empty if there is none."""
+        copy = max(self.versions("full"), default=None) if after is None else None
         parts = [] if copy is None else [(copy, f"{self.root}/full={copy}")]
-        parts += [(v, f"{self.root}/v={v}") for v in self.versions() if copy is None or v > copy]
+        parts += [(v, f"{self.root}/v={v}") for v in self.versions() if v > max(-1 if x is None else x for x in (copy, after))]
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         frames = [self.spark.read.schema(self.schema).parquet(path).withColumn("__v", F.lit(v)) for v, path in parts]
@@ -63,5 +63,6 @@ class VersionedTable:
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """Writes the batch's rows, one per key, which replace earlier rows of their keys."""
         updates.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
-        if (batch_id + 1) % self.batches_per_copy == 0 and batch_id not in self.versions("full"):
+        copied = max(self.versions("full"), default=-1)
+        if sum(v > copied for v in self.versions()) >= self.batches_per_copy:
             self.read().write.mode("overwrite").parquet(f"{self.root}/full={batch_id}")

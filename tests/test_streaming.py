@@ -30,11 +30,11 @@ def test_frequent_words_restart(spark, sf01, tmp_path):
     stop = build_stoplist(read_table(spark, sf01, "stop_terms"), WORD_LISTS)
     parts[0].write.parquet(os.path.join(src, "a"))
     parts[1].write.parquet(os.path.join(src, "b"))
-    first = jobs.frequent_words_stream(spark, src + "/*/*.parquet", stop, ckpt, out)
-    again = jobs.frequent_words_stream(spark, src + "/*/*.parquet", stop, ckpt, out)
+    first = jobs.frequent_words_stream(spark, src + "/*/*.parquet", stop, ckpt, out, files_per_batch=1)
+    again = jobs.frequent_words_stream(spark, src + "/*/*.parquet", stop, ckpt, out, files_per_batch=1)
     assert _totals(first) == _totals(again)
     parts[2].write.parquet(os.path.join(src, "c"))
-    final = _totals(jobs.frequent_words_stream(spark, src + "/*/*.parquet", stop, ckpt, out))
+    final = _totals(jobs.frequent_words_stream(spark, src + "/*/*.parquet", stop, ckpt, out, files_per_batch=1))
     expected = {r.term: r.n for r in words.frequent_words(spark, sf01).collect()}
     assert final == expected
 
@@ -45,7 +45,25 @@ def test_late_index_lines_replace_earlier_choice(spark, sf01, tmp_path):
     # Newest lines arrive first, so earlier captures show up in later batches.
     index.orderBy(index.line.desc()).repartition(4).write.parquet(src)
     table = jobs.archive_pages_stream(spark, src, read_table(spark, sf01, "warc_records"),
-                                      base + "/ckpt", base + "/out", base + "/q")
+                                      base + "/ckpt", base + "/out", base + "/q", files_per_batch=1)
     assert_same_rows(jobs.final_pages(table), archive.ARCHIVE_TO_PAGES_SQL, sf01)
     rejects = spark.read.parquet(base + "/q").count()
     assert rejects == archive.capture_index_rejects(spark, sf01).count()
+
+
+def test_records_are_joined_once_for_all_batches(spark, sf01, tmp_path):
+    src, base = str(tmp_path / "idx"), str(tmp_path / "run")
+    index = read_table(spark, sf01, "capture_index")
+    first, second = index.randomSplit([1.0, 1.0], seed=3)
+    first.repartition(3).write.parquet(src + "/a")
+
+    def run():
+        return jobs.archive_pages_stream(spark, src + "/*/*.parquet", read_table(spark, sf01, "warc_records"),
+                                         base + "/ckpt", base + "/out", base + "/q", files_per_batch=1)
+
+    assert run().versions() == [2]
+    assert run().versions() == [2]
+    second.repartition(2).write.parquet(src + "/b")
+    table = run()
+    assert table.versions() == [2, 4]
+    assert_same_rows(jobs.final_pages(table), archive.ARCHIVE_TO_PAGES_SQL, sf01)
