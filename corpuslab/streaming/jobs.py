@@ -51,14 +51,13 @@ def _run(stream_writer, checkpoint: str) -> None:
 
 
 def frequent_words_stream(spark: SparkSession, source: str, stop: DataFrame, checkpoint: str,
-                          out: str, min_count: int = 6, files_per_batch: int = 1) -> VersionedTable:
+                          out: str, min_count: int = 6, files_per_batch: int | None = None) -> VersionedTable:
     """Maintains frequent-word totals over article files arriving under ``source``.
 
     Each article is counted in its own row when it arrives (its per-document
     counts are final), so the state is one running sum per term.
     """
-    articles = (spark.readStream.schema(ARTICLES).option("maxFilesPerTrigger", files_per_batch)
-                .parquet(stream_path(spark, source)))
+    articles = _arriving(spark, source, ARTICLES, files_per_batch)
     passing = fq.nonstop_term_counts(articles.select("doc_id", "text"), stop, min_count)
     totals = (inline_rows(passing, "counts").groupBy("term")
               .agg(F.sum("n").cast("long").alias("n")))

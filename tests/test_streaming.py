@@ -51,6 +51,13 @@ def test_late_index_lines_replace_earlier_choice(spark, sf01, tmp_path):
     assert rejects == archive.capture_index_rejects(spark, sf01).count()
 
 
+def test_many_small_files_make_one_batch(spark, sf01, tmp_path):
+    src, base = str(tmp_path / "src"), str(tmp_path / "run")
+    read_table(spark, sf01, "articles").repartition(5).write.parquet(src)
+    stop = build_stoplist(read_table(spark, sf01, "stop_terms"), WORD_LISTS)
+    assert jobs.frequent_words_stream(spark, src, stop, base + "/ckpt", base + "/out").versions() == [0]
+
+
 def test_records_are_joined_once_for_all_batches(spark, sf01, tmp_path):
     src, base = str(tmp_path / "idx"), str(tmp_path / "run")
     index = read_table(spark, sf01, "capture_index")
