@@ -12,6 +12,7 @@ import regex
 from corpuslab.functions.porter import stem
 from corpuslab.operators import lsa
 from corpuslab.operators import topics as tp
+from corpuslab.operators.topic_summary import top_documents
 from corpuslab.plans import topics
 from corpuslab.sources.tables import read_table
 
@@ -149,3 +150,27 @@ def test_coherence_and_tops(spark, sf01, corpus):
 def test_corpus_stopwords_example(spark):
     vocab = spark.createDataFrame([("a", 10), ("b", 6), ("c", 5)], "term string, df long")
     assert sorted(r.term for r in tp.corpus_stopwords(vocab).collect()) == ["a", "b"]
+
+
+def test_matrix_blocks_hold_every_entry_once(spark):
+    entries = {(d, f"t{(d * i) % 7}"): float(d + i) for d in range(1, 9) for i in range(3)}
+    weights = spark.createDataFrame([(d, t, w) for (d, t), w in entries.items()], "doc_id long, term string, weight double")
+    blocks = lsa.in_blocks(weights).collect()
+    assert len({b.block for b in blocks}) == len(blocks)
+    assert {(b.docs[r], b.terms[c]): w for b in blocks for r, c, w in zip(b.rows, b.cols, b.weights)} == entries
+
+
+def test_top_documents_read_scores_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    scores = spark.createDataFrame([(1, 0, 0.5), (2, 0, -0.7), (3, 1, 0.1)], "doc_id long, topic int, score double")
+    articles = spark.createDataFrame([(i, f"T{i}") for i in range(5)], "doc_id long, title string")
+    top = top_documents(scores.mapInPandas(counted, scores.schema), articles, 2, 3).collect()
+    assert sorted((r.topic, r.rank, r.doc_id, r.title) for r in top) == [
+        (0, 1, 2, "t2"), (0, 2, 1, "t1"), (0, 3, 0, "t0"), (1, 1, 3, "t3"), (1, 2, 0, "t0"), (1, 3, 1, "t1")]
+    assert read.value == 3
