@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
-from corpuslab.functions.porter import stem
+from corpuslab.functions.porter import stem, stem_arrays_udf
 
 CASES = """
 caresses caress ponies poni ties ti caress caress cats cat feed feed agreed agre plastered plaster
@@ -32,3 +35,14 @@ def test_non_letter_words_unchanged():
     assert stem("don't") == "don't"
     assert stem("3.50") == "3.50"
     assert stem("") == ""
+
+
+def test_arrays_of_words_stay_out_of_python_memory():
+    words = pa.array([["running", None, "3.50"], None, [], ["ponies"] * 500_000])
+    tracemalloc.start()
+    stems = stem_arrays_udf.func(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert stems[:3].to_pylist() == [["run", None, "3.50"], None, []]
+    assert len(stems[3]) == 500_000 and set(stems[3].as_py()) == {"poni"}
+    assert peak < 1_000_000
