@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from corpuslab.functions.porter import stem
 from corpuslab.operators import lsa
@@ -160,6 +162,23 @@ def test_matrix_blocks_hold_every_entry_once(spark):
     assert {(b.docs[r], b.terms[c]): w for b in blocks for r, c, w in zip(b.rows, b.cols, b.weights)} == entries
 
 
+def test_blocks_of_a_share_are_multiplied_together(spark, monkeypatch):
+    matrix = np.random.default_rng(1).random((60, 9)) * (np.random.default_rng(2).random((60, 9)) < 0.5)
+    entries = [(int(d), f"t{t}", float(matrix[d, t])) for d, t in np.argwhere(matrix)]
+    weights = spark.createDataFrame(entries, "doc_id long, term string, weight double")
+    monkeypatch.setattr(lsa, "in_blocks", partial(lsa.in_blocks, entries=10))
+    blocks = lsa.in_blocks(weights)
+    assert blocks.count() > 2 * spark.sparkContext.defaultParallelism
+    tasks = [r.n for r in blocks.groupBy(F.spark_partition_id()).agg(F.count_distinct("share").alias("n")).collect()]
+    assert tasks == [1] * spark.sparkContext.defaultParallelism
+    model = lsa.fit_lsa(weights)
+    assert np.allclose(model.sigma, np.linalg.svd(matrix, compute_uv=False), atol=1e-9)
+    factor = spark.createDataFrame([(f"t{t}", [float(t), 1.0]) for t in range(9)], "term string, vec array<double>")
+    product = {r.doc_id: r.vec for r in lsa.multiply(weights, factor).collect()}
+    assert product.keys() == {d for d, _, _ in entries}
+    assert all(np.allclose(vec, matrix[d] @ np.array([[t, 1.0] for t in range(9)])) for d, vec in product.items())
+
+
 def test_top_documents_read_scores_once(spark):
     read = spark.sparkContext.accumulator(0)
 
