@@ -154,6 +154,14 @@ def test_corpus_stopwords_example(spark):
     assert sorted(r.term for r in tp.corpus_stopwords(vocab).collect()) == ["a", "b"]
 
 
+def test_short_and_stop_words_are_not_stemmed(spark, monkeypatch):
+    monkeypatch.setattr(tp, "stem_arrays_udf", lambda words: F.transform(words, lambda w: F.concat(w, F.lit("-stemmed"))))
+    docs = spark.createDataFrame([(1, "The cats of Oz, being 4 ... running, saw it"), (2, None)], "doc_id long, text string")
+    stop = spark.createDataFrame([("the",), ("being",), ("...",)], "term string")
+    found = {r.doc_id: r.terms for r in tp.topic_token_arrays(docs, stop).collect()}
+    assert found == {1: ["cats-stemmed", "running-stemmed", "saw-stemmed"], 2: []}
+
+
 def test_matrix_blocks_hold_every_entry_once(spark):
     entries = {(d, f"t{(d * i) % 7}"): float(d + i) for d in range(1, 9) for i in range(3)}
     weights = spark.createDataFrame([(d, t, w) for (d, t), w in entries.items()], "doc_id long, term string, weight double")
