@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from corpuslab.sources.stories import qualified
 
+SLICE_LINES = 500
+
 PARSED = T.StructType([
     T.StructField("readable", T.BooleanType()),
     T.StructField("original_url", T.StringType()),
@@ -73,21 +76,27 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.join(starts, split).select("collection", "path", (F.col("row") + F.col("shift")).alias("doc_id"), "line")
 
 
-@F.pandas_udf(PARSED)
-def parsed_articles(lines: pd.Series) -> pd.DataFrame:
-    """URL, title and text of JSON objects, whatever their keys' case; ``readable`` is false for anything else."""
+@F.arrow_udf(PARSED)
+def parsed_articles(lines: pa.Array) -> pa.Array:
+    """URL, title and text of JSON objects, whatever their keys' case; ``readable`` is false for anything else.
+
+    Only ``SLICE_LINES`` lines at a time become Python objects.
+    """
 
     def as_text(value: object) -> str | None:
         if value is None:
             return None
         return (value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)).encode("utf-8", "replace").decode()
 
-    rows = []
-    for line in lines:
+    def parsed(line: str) -> dict[str, object]:
         try:
             record = json.loads(line)
         except (ValueError, RecursionError):
             record = None
         found = {key.lower(): value for key, value in record.items()} if isinstance(record, dict) else {}
-        rows.append((isinstance(record, dict), *(as_text(found.get(key)) for key in ("originalurl", "title", "text"))))
-    return pd.DataFrame(rows, columns=["readable", "original_url", "title", "text"])
+        return {"readable": isinstance(record, dict), "original_url": as_text(found.get("originalurl")),
+                "title": as_text(found.get("title")), "text": as_text(found.get("text"))}
+
+    kind = to_arrow_type(PARSED)
+    return pa.concat_arrays([pa.array(map(parsed, lines[i:i + SLICE_LINES].to_pylist()), kind)
+                             for i in range(0, max(len(lines), 1), SLICE_LINES)])

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpuslab.operators import clusters as cl
@@ -83,3 +85,14 @@ def test_upserts_write_changed_rows_only(spark, tmp_path):
         assert sorted(map(tuple, table.read().collect()), key=str) == sorted(want.items(), key=str)
     assert spark.read.parquet(str(tmp_path / "t" / "v=4")).count() == 3
     assert table.versions("full") == [2]
+
+
+def test_json_lines_become_python_objects_in_slices():
+    lines = pa.array(['{"Title": "T", "text": "%s"}' % ("long text " * 500)] * 4_000 + ["no JSON"])
+    tracemalloc.start()
+    found = jsonl.parsed_articles.func(lines)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 4_001 and found[0].as_py() == {"readable": True, "original_url": None, "title": "T", "text": "long text " * 500}
+    assert found[-1].as_py() == {"readable": False, "original_url": None, "title": None, "text": None}
+    assert peak < 10_000_000
