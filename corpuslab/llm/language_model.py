@@ -14,10 +14,12 @@ task holds the whole model.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ def byte_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return whole[at], starts
 
 
-def slices(texts: pd.Series) -> Iterator[list[bytes]]:
+def slices(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
     part, size = [], 0
     for text in texts:
         part.append(as_bytes(text))
@@ -212,6 +214,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     blocks = max(1, -(-(size or 0) // BLOCK_BYTES))
     dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"), "doc_id", "text")
 
+    result = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "words": pa.float64(), "score": pa.float64()})
+
     def own_strings(rows: pd.DataFrame) -> pd.DataFrame:
         found = np.array([], "i8")
         for part in slices(rows["text"]):
@@ -224,30 +228,30 @@ def score_texts(docs: DataFrame) -> DataFrame:
             found.update(as_bytes(text).split())
         return pd.DataFrame({"block": rows["block"].iloc[0], "word": list(found)})
 
-    def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(rows):
-            return pd.DataFrame({c: [] for c in ("doc_id", "n_tokens", "n_known", "words", "score")})
-        is_string = answers["string"].to_numpy() >= 0
-        known = dict(zip(answers["word"][~is_string], answers["value"][~is_string]))
-        table = answers["string"].to_numpy()[is_string]
-        order = np.argsort(table)
-        index, values = StringIndex(table[order]), answers["value"][is_string].to_numpy()[order]
+            return result.empty_table()
+        is_word = pc.is_valid(answers["word"])
+        words_here = answers.select(["word", "value"]).filter(is_word)
+        known = dict(zip(words_here["word"].to_pylist(), words_here["value"].to_pylist()))
+        answers = answers.select(["string", "value"]).filter(pc.invert(is_word)).sort_by("string")
+        index, values = StringIndex(answers["string"].to_numpy()), answers["value"].to_numpy()
         out = []
-        for part in slices(rows["text"]):
+        for part in slices(text.as_py() for text in rows["text"]):
             found, starts = byte_strings(part)
             scores = np.add.reduceat(values[index.find(found)], starts)
             for text, own in zip(part, scores):
                 tokens = text.split()
                 counts = np.array([known.get(word, 0.0) for word in tokens] + [float(ends)])
                 out.append((len(counts), int((counts > 0).sum()), np.log10(counts + 1).sum(), own))
-        return pd.DataFrame(out, columns=["n_tokens", "n_known", "words", "score"]).assign(doc_id=rows["doc_id"].to_numpy())
+        return pa.table([rows["doc_id"].cast(pa.int64()), *map(pa.array, zip(*out))], schema=result)
 
     strings_of, words_of = (dealt.groupBy("block").applyInPandas(own, f"block long, {key}") for own, key in (
         (own_strings, "string long"), (own_words, "word binary")))
     answers = strings_of.join(string_scores(strings), "string").select(
         "block", "string", F.lit(None).cast("binary").alias("word"), F.col("score").alias("value")).unionByName(
         words_of.join(words, "word").select("block", F.lit(-1).cast("long").alias("string"), "word", F.col("n").cast("double").alias("value")))
-    found = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+    found = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, words double, score double")
     base = F.col("words") - F.col("n_tokens") * float(np.log10(total + distinct + 1))
     return found.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
