@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import functions as F
 
 from corpuslab.functions.porter import stem
-from corpuslab.operators import lsa
+from corpuslab.operators import lsa, topic_summary
 from corpuslab.operators import topics as tp
 from corpuslab.operators.topic_summary import top_documents
 from corpuslab.plans import topics
@@ -201,3 +201,18 @@ def test_top_documents_read_scores_once(spark):
     assert sorted((r.topic, r.rank, r.doc_id, r.title) for r in top) == [
         (0, 1, 2, "t2"), (0, 2, 1, "t1"), (0, 3, 0, "t0"), (1, 1, 3, "t3"), (1, 2, 0, "t0"), (1, 3, 1, "t1")]
     assert read.value == 3
+
+
+def test_coherence_moves_each_document_once_for_all_topics(spark, monkeypatch):
+    moved, count_pairs = [], topic_summary._held_together
+    monkeypatch.setattr(topic_summary, "_held_together", lambda held, places: moved.append(held.count()) or count_pairs(held, places))
+    docs = {1: "abc", 2: "ab", 3: "c", 4: "bcd"}
+    weights = spark.createDataFrame([(d, t, 1.0) for d, terms in docs.items() for t in terms], "doc_id long, term string, weight double")
+    loadings = {"a": [0.9, 0.1], "b": [0.5, 0.2], "c": [0.3, 0.8], "d": [0.0, 0.7]}
+    model = lsa.LsaModel([2.0, 1.0], spark.createDataFrame(list(loadings.items()), "term string, vec array<double>"))
+    found = {r.topic: r.coherence for r in topic_summary.umass_coherence(model, weights, 5, 3).collect()}
+    for topic, ranked in enumerate(("abc", "cdb")):
+        values = [math.log((sum({x, y} <= set(terms) for terms in docs.values()) / 5 + 1e-12) / (sum(x in terms for terms in docs.values()) / 5))
+                  for i, y in enumerate(ranked) for x in ranked[:i]]
+        assert abs(found[topic] - sum(values) / 3) < 1e-9
+    assert moved == [len(docs)]
