@@ -117,7 +117,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
     whose sizes are powers of two; no sequence has padding.
     """
     end = F.lit(end_id.to_bytes(4, "little"))
-    tokens = staged(docs.select("doc_id", F.concat(encode(F.col("text"), tokenizer_path), end).alias("ids"),
+    tokens = staged(docs.select("doc_id", F.concat(encode(F.col("text"), tokenizer_path, by_words=False), end).alias("ids"),
                                 F.monotonically_increasing_id().alias("row_id")), "tokens")
     sizes = tokens.select("row_id", (F.length("ids") / 4).cast("long").alias("doc_tokens"))
     sizes = with_positions(sizes.withColumn("rest", F.col("doc_tokens") % capacity), ["rest"], ["row_id"], "number")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -76,12 +77,14 @@ class WordTable:
         model = json.loads(self.tokenizer.to_str())["model"]
         merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
         self.merger = None
+        self.alike = False  # whether both encoders treat the start of a text alike
         if merged == sorted(merged):
             pieces = piece_table(tokenizer_path)
             self.sizes = np.array([len(piece) for piece in pieces])
             self.merger = tiktoken.Encoding("merges", pat_str=WORDS, special_tokens={},
                                             mergeable_ranks={pieces[i]: i for i in model["vocab"].values() if i < len(pieces)
                                                              and self.tokenizer.id_to_token(i) not in self.special})
+            self.alike = self.tokenizer.encode("a", add_special_tokens=False).ids == self.merger.encode_ordinary("a")
 
     def _add(self, units: list[str]) -> None:
         alone = [unit for unit in units if self.merger is None or unit[0] != " " or unit[-1].isspace()
@@ -120,6 +123,11 @@ class WordTable:
         self.learn(split)
         return [b"".join(map(self.ids.__getitem__, units)) for units in split]
 
+    def encode_directly(self, texts: list[str]) -> list[bytes]:
+        """The same ids without the table, where the faster encoder can take whole texts."""
+        return [array("I", self.merger.encode_ordinary(text)).tobytes()
+                if self.alike and not any(token in text for token in self.special) else self.encode([text])[0] for text in texts]
+
 
 def in_slices(texts: Iterable[str] | Iterable[bytes], max_size: int = 1_000_000) -> Iterator[list]:
     """Consecutive slices of ``texts`` of about ``max_size`` characters or bytes, to bound working memory."""

@@ -64,6 +64,19 @@ def test_encoding_of_unusual_white_space_and_long_words(spark, tokenizer):
         assert np.frombuffer(row["ids"], "<u4").tolist() == tokenizer.encode(row["text"], add_special_tokens=False).ids
 
 
+def test_whole_texts_have_the_ids_of_their_words(docs, tokenizer):
+    rows = docs.select("text", bpe.encode(F.col("text"), tokenizer_file(), by_words=False).alias("ids")).collect()
+    assert len(rows) == len(TEXTS)
+    for row in rows:
+        assert np.frombuffer(row["ids"], "<u4").tolist() == tokenizer.encode(row["text"] or "", add_special_tokens=False).ids
+
+
+def test_direct_encoding_leaves_the_word_table_empty():
+    table = WordTable(tokenizer_file())
+    assert table.encode_directly([BASE, "na na"]) == WordTable(tokenizer_file()).encode([BASE, "na na"])
+    assert list(table.ids) == [""]
+
+
 def test_token_tree_follows_edits(tokenizer):
     table = WordTable(tokenizer_file())
     for _ in range(60):
