@@ -102,3 +102,20 @@ def test_bundle_files_are_named_by_run(spark, tmp_path):
             if not p.name.startswith(".")}
     assert read == {"x_20-topics.json": [{"clusterid": 0, "text": ["a", None]}, {"clusterid": 1, "text": ["b"]}],
                     "y_40-topics.json": [{"clusterid": 3, "text": ["ß"]}]}
+
+
+def test_no_task_gathers_the_clusters_of_a_run(spark, tmp_path, monkeypatch):
+    rows = [("x", i % 7, [f"{i}é" * i]) for i in range(7)] + [("x", 3, ["same"])] * 2 + [("y", None, None)]
+    bundled = spark.createDataFrame(rows, "run string, clusterid int, text array<string>").repartition(4)
+
+    def moved(*_):
+        raise AssertionError("bundles were sent to other tasks")
+
+    monkeypatch.setattr(type(bundled), "repartition", moved)
+    monkeypatch.setattr("corpuslab.sources.stories.PIECE_BYTES", 5)  # lines are longer, and characters get cut
+    for _ in range(2):  # a second export replaces the first
+        write_bundles(bundled, f"file://{tmp_path}/out")
+    found = [json.loads(line) for line in (tmp_path / "out" / "x.json").read_text("utf-8").splitlines()]
+    assert [r["clusterid"] for r in found] == [0, 1, 2, 3, 3, 3, 4, 5, 6]
+    assert sorted(r["text"] for r in found) == sorted(text for run, _, text in rows if run == "x")
+    assert json.loads((tmp_path / "out" / "y.json").read_text("utf-8")) == {"clusterid": None, "text": None}
