text_likelihoods: find distinct byte strings by sorting

Symptom: Scoring texts took far more Python time than counting and looking up their byte strings needs, and an executor ran over 3,000 MB.
Evidence: Over 0.51 GB the step that collects each block's strings took 298 s of task time, nearly all in NumPy's hash-based np.union1d; counting strings took 102 s, 83 s of it in the JVM, which received each string once per megabyte of text.
Fix: Distinct strings come from a sort, and counts are added up inside the task before they go to the JVM. Building strings, log-gamma and word lookups also use fewer passes.
Effect: at 0.6 GB of input CPU 999 -> 787 s, shuffle 2.61 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.46 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 8105 -> 5533 s, shuffle 23.60 -> 23.60 GB, spill 0.00 -> 0.00 GB, read 24.35 -> 24.35 GB, longest task 36 -> 27 s, peak JVM execution memory of a task 908 -> 908 MB; with hot keys, at 0.6 GB of input CPU 467 -> 361 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -13,8 +13,10 @@ task holds the whole model.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -46,7 +48,8 @@ def byte_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     at = np.arange(sizes.sum()) + np.repeat(np.arange(len(texts)) * DEPTH, sizes)
     whole = np.zeros(len(data) - DEPTH, "i8")
     for i in range(DEPTH + 1):
-        whole = whole << 8 | data[i:len(data) - DEPTH + i]
+        whole <<= 8
+        whole |= data[i:len(data) - DEPTH + i]
     return whole[at], starts
 
 
@@ -62,12 +65,32 @@ def slices(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
         yield part
 
 
+def sorted_distinct(numbers: np.ndarray) -> np.ndarray:
+    """Distinct numbers in ascending order, by sorting: several times faster than the hash table of a plain ``np.unique``."""
+    ordered = np.sort(numbers)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)]]
+
+
+def summed(numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct numbers in ascending order, and the sum of the counts of each."""
+    order = np.argsort(numbers, kind="stable")  # merges parts that are in order already
+    ordered = numbers[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return ordered[first], np.add.reduceat(counts[order], first)
+
+
 def _count_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts of a batch's strings, added up here so that few rows leave the task, but never over many strings at once."""
     for batch in batches:
         for learn, texts in batch.groupby("learn")["text"]:
+            strings, n = np.array([], "i8"), np.array([], "i8")
             for part in slices(texts):
-                strings, n = np.unique(byte_strings(part)[0], return_counts=True)
-                yield pd.DataFrame({"string": strings, "n": n * int(learn)})
+                more = np.unique(byte_strings(part)[0], return_counts=True)
+                strings, n = summed(*map(np.concatenate, zip((strings, n), more)))
+                if len(strings) > 500_000:
+                    yield pd.DataFrame({"string": strings, "n": n * int(learn)})
+                    strings, n = strings[:0], n[:0]
+            yield pd.DataFrame({"string": strings, "n": n * int(learn)})
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,7 +107,7 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def log_gamma(z: np.ndarray) -> np.ndarray:
     """Stirling's series, eight steps up, where it is exact to double precision."""
-    shift = sum(np.log(z + i) for i in range(8))
+    shift = np.log(math.prod(z + i for i in range(8)))
     z = z + 8
     return (z - 0.5) * np.log(z) - z + 0.5 * np.log(2 * np.pi) + 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5) - shift
 
@@ -219,7 +242,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def own_strings(rows: pd.DataFrame) -> pd.DataFrame:
         found = np.array([], "i8")
         for part in slices(rows["text"]):
-            found = np.union1d(found, byte_strings(part)[0])
+            found = sorted_distinct(np.concatenate([found, byte_strings(part)[0]]))
         return pd.DataFrame({"block": rows["block"].iloc[0], "string": found})
 
     def own_words(rows: pd.DataFrame) -> pd.DataFrame:
@@ -233,7 +256,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
             return result.empty_table()
         is_word = pc.is_valid(answers["word"])
         words_here = answers.select(["word", "value"]).filter(is_word)
-        known = dict(zip(words_here["word"].to_pylist(), words_here["value"].to_pylist()))
+        known = dict(zip(words_here["word"].to_numpy(), words_here["value"].to_numpy().tolist()))
+        known[END] = float(ends)
         answers = answers.select(["string", "value"]).filter(pc.invert(is_word)).sort_by("string")
         index, values = StringIndex(answers["string"].to_numpy()), answers["value"].to_numpy()
         out = []
@@ -241,8 +265,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
             found, starts = byte_strings(part)
             scores = np.add.reduceat(values[index.find(found)], starts)
             for text, own in zip(part, scores):
-                tokens = text.split()
-                counts = np.array([known.get(word, 0.0) for word in tokens] + [float(ends)])
+                tokens = [*text.split(), END]
+                counts = np.fromiter(map(known.get, tokens, repeat(0.0)), "f8", len(tokens))
                 out.append((len(counts), int((counts > 0).sum()), np.log10(counts + 1).sum(), own))
         return pa.table([rows["doc_id"].cast(pa.int64()), *map(pa.array, zip(*out))], schema=result)
 

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from math import log10
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -253,6 +254,22 @@ def test_likelihoods(docs, empty):
     assert language_model.score_texts(empty.withColumn("learn", F.lit(True))).count() == 0
 
 
+def test_string_counts_are_added_up_before_they_leave_the_task(monkeypatch):
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 10)
+    texts = ["to be or not to be", None, "", "To be", "é" * 7, "to be or not to be"]
+    batch = pd.DataFrame({"text": texts, "learn": [True, True, False, False, True, True]})
+    found = pd.concat(language_model._count_strings(iter([batch, batch[:0]])))
+    want = Counter()
+    for text, learn in zip(texts, batch["learn"]):
+        padded = b"\xff" * 5 + (text or "").encode().lower() + b"\xff"
+        want.update({int.from_bytes(padded[i:i + 6]): 0 for i in range(len(padded) - 5)})
+        want.update(int.from_bytes(padded[i:i + 6]) for i in range(len(padded) - 5) if learn)
+    assert found.groupby("string")["n"].sum().to_dict() == want
+    assert not found[found["n"] > 0]["string"].duplicated().any()
+    assert language_model.sorted_distinct(np.array([5, -1, 5, 3, -1])).tolist() == [-1, 3, 5]
+    assert language_model.sorted_distinct(np.array([], "i8")).tolist() == []
+
+
 def test_strings_after_one_byte_are_dealt_to_several_tasks(spark, monkeypatch):
     before = np.repeat(np.arange(97, 117), 20) << 16 | ord("e") << 8
     rows = [(int(s), int(n)) for s, n in zip(before | np.tile(np.arange(97, 117), 20), RNG.integers(0, 9, 400))]
