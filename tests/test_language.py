@@ -125,6 +125,16 @@ def test_sense_with_most_shared_words_wins(spark):
     assert sorted((r.sent_idx, r.token, r.sense_id) for r in chosen.collect()) == [
         (0, "Bank", "bank.n.02"), (0, "river", None), (1, "Bank", "bank.n.02")]
     assert "hashpartitioning(doc_id" not in chosen._jdf.queryExecution().executedPlan().toString()
+    top = lg.top_senses(chosen, senses)
+    assert [tuple(r) for r in top.collect()] == [(1, "bank.n.02", 2, ["bank"])]
+    assert top._jdf.queryExecution().optimizedPlan().toString().count("array_max(") == 1, "every sense is chosen once"
+
+
+def test_only_periods_are_compared_with_abbreviations(spark):
+    assert re.match(r"\(\(\?:\\\.", lg.SENTENCE_BOUNDARY), "a period comes first"
+    texts = ["Dr. No met Mr. X. HMr. Y left at 5 p.m. Then U.S. Steel rose.", "Mr.. Next", "Mr.", "Ends. 'So.' \n Yes", ".", "", None]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string").select(lg.sentence_array(F.col("text")).alias("s"))
+    assert [row.s for row in rows.collect()] == [py_sentences(text) for text in texts]
 
 
 def test_word_classes_are_counted_as_written(spark, tmp_path):
