@@ -180,7 +180,7 @@ def load_corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms of highest mean TF-IDF weight in every saved cluster of more than ten members."""
-    members = cl.drop_noise_clusters(_members(spark, data_dir))
+    members = cl.drop_noise_clusters(as_table(_members(spark, data_dir), "memberships"))  # read four times
     return cl.keywords(members, _articles(spark, data_dir), topics.tfidf_weights(spark, data_dir))
 
 

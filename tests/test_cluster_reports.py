@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from corpuslab.operators import clusters as cl
+from corpuslab.plans.clusters import cluster_keywords
 from corpuslab.sources import capture_index, jsonl
 from corpuslab.streaming.snapshots import VersionedTable
 
@@ -53,6 +54,23 @@ def test_keywords_rank_terms_by_mean_weight(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_keywords_of_odd_memberships_which_are_worked_out_once(spark, tmp_path):
+    run = ["reweighted", "20-topics", "kmeans", "7-clusters"]
+    tables = {
+        "articles": ([(i, "big", "u", "t", None if i == 11 else "apple" if i % 2 else "pear") for i in range(1, 13)],
+                     "doc_id long, collection string, original_url string, title string, text string"),
+        "stop_terms": ([("the", "english")], "term string, list_name string"),
+        "cluster_runs": ([(run, 0, [*range(1, 9), None, 99]), (run, 0, [*range(5, 12), 5]), (run, 0, [*range(5, 12), 5]), (run, 1, [12]),
+                          (run, None, [*range(1, 13)]), (run, 2, None), (run, 3, [*range(100, 120)])],
+                         "run_path array<string>, cluster_id int, members array<long>"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = cluster_keywords(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [("_".join(run), 0, 1, "appl", round(5 / 11, 9)), ("_".join(run), 0, 2, "pear", round(5 / 11, 9))]
+    assert "explode(members" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_corpus_lines_are_numbered_across_files(spark):
     # Made up for this test: damaged, blank and odd JSON lines.
     files = [("c/b.json", '{"TITLE": "x", "n": 1}\n\n{"title": "cut'), ("c/a.json", '{"originalUrl": "u", "text": " T "}\n[1]\n'),
